@@ -41,7 +41,6 @@ STAMP_PATTERN = (
 )
 STAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-_SEP = "\u0000"
 _FIELDS = ("ip", "stamp", "method", "url", "protocol", "status", "size")
 
 
@@ -49,40 +48,50 @@ def _line(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The request layout or, failing that, any line (group 9).  Rewriting a line
+# with it yields the fields separated by single spaces, the bracketed stamp
+# last, for a request, and six spaces before the line otherwise: fields other
+# than the stamp cannot hold white space and the client cannot be empty, so a
+# leading space marks a rejected line.  One regex pass validates and extracts.
+_EITHER_PATTERN = REQUEST_PATTERN.replace(r"\A", r"\A(?:", 1).replace(r"\z", r"|(.*))\z")
+_REWRITE = "$1 $3 $4 $5 $6 $7 $2$9"
+
+
 def with_request(df: DataFrame, line: str = "line", name: str = "r") -> DataFrame:
     """Add struct column ``name`` with the parsed fields of ``line``; null when it does not match.
 
     Fields: ip, stamp (bracketed text), method, url, protocol, status (int),
-    bytes (bigint; 0 for '-', null beyond bigint).  The rewrite runs in its own
-    projection so the optimizer keeps it to one evaluation per line.
+    bytes (bigint; 0 for '-', null beyond bigint).  The rewrite and the split
+    each run in their own projection, so each is evaluated once per line.
     """
-    ln = F.col(line)
-    ok = ln.rlike(REQUEST_PATTERN)
-    # A line that itself holds the separator (binary junk can) is cut group by
-    # group instead.
-    has_sep = F.instr(ln, _SEP) > 0
-    joined = F.when(
-        ok & ~has_sep,
-        F.split(F.regexp_replace(ln, REQUEST_PATTERN, _SEP.join(f"${i}" for i in range(1, 8))), _SEP, len(_FIELDS)),
+    rewritten = F.col("__rw")
+    ok = rewritten.isNotNull() & ~rewritten.startswith(" ")
+    staged = df.withColumn("__rw", F.regexp_replace(F.col(line), _EITHER_PATTERN, _REWRITE)).withColumn(
+        "__parts", F.when(ok, F.split(rewritten, " ", 7))
     )
-    staged = df.withColumn("__ok", F.coalesce(ok, F.lit(False))).withColumn("__parts", joined)
-
-    def field(i: int) -> Column:
-        return F.when(F.col("__parts").isNull(), F.regexp_extract(ln, REQUEST_PATTERN, i + 1)).otherwise(
-            F.col("__parts").getItem(i)
-        )
-
-    size = field(6)
+    parts = F.col("__parts")
+    size = parts.getItem(5)
     fields = F.struct(
-        field(0).alias("ip"),
-        field(1).alias("stamp"),
-        field(2).alias("method"),
-        field(3).alias("url"),
-        field(4).alias("protocol"),
-        field(5).cast("int").alias("status"),
+        parts.getItem(0).alias("ip"),
+        parts.getItem(6).alias("stamp"),
+        parts.getItem(1).alias("method"),
+        parts.getItem(2).alias("url"),
+        parts.getItem(3).alias("protocol"),
+        parts.getItem(4).cast("int").alias("status"),
         F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.try_cast("bigint")).alias("bytes"),
     )
-    return staged.withColumn(name, F.when(F.col("__ok"), fields)).drop("__ok", "__parts")
+    return staged.withColumn(name, F.when(parts.isNotNull(), fields)).drop("__rw", "__parts")
+
+
+def requests_only(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``df`` whose line is a request, as ``keep`` columns plus the parsed fields.
+
+    Non-requests are dropped by ``inline`` over a zero- or one-element array
+    rather than by a filter: a filter on the parsed struct would be pushed
+    below the projection and evaluate the regex a second time.
+    """
+    staged = with_request(df.select(*keep, line), line, "__r")
+    return staged.select(*keep, F.inline(F.when(F.col("__r").isNotNull(), F.array(F.col("__r")))))
 
 
 def is_request(line="line") -> Column:
@@ -137,18 +146,16 @@ def parsed_requests(lines: DataFrame, *, with_time: bool = False) -> DataFrame:
     also ``event_time`` (UTC; null when the stamp does not read as a time).
     The regex runs before the shuffle, so only parsed fields travel.
     """
-    parsed = with_request(lines.select("log_file", "line_no", "received_at", "line")).where(
-        F.col("r").isNotNull()
-    )
+    parsed = requests_only(lines, "line", ("log_file", "line_no", "received_at"))
     carry = ["ip", "url", "status", "bytes"] + (["event_time"] if with_time else [])
     flat = parsed.select(
         "log_file",
         "line_no",
         "received_at",
-        F.col("r.ip").alias("ip"),
-        F.col("r.url").alias("url"),
-        F.col("r.status").alias("status"),
-        F.col("r.bytes").alias("bytes"),
-        *([stamp_time(F.col("r.stamp")).alias("event_time")] if with_time else []),
+        "ip",
+        "url",
+        "status",
+        "bytes",
+        *([stamp_time(F.col("stamp")).alias("event_time")] if with_time else []),
     )
     return distinct_lines(flat, *carry).drop("received_at")
