@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import air
-from quarry.sources.tables import read_table
+from quarry.plans.loads import readings_keyed_load as load_keyed
+from quarry.plans.loads import write_quarantine
+from quarry.sources.tables import new_work_dir, read_table
 
 # Current readings in DuckDB: the greatest row per reading_id by load order,
 # then the remaining columns in table order, nulls lowest.
@@ -136,8 +138,9 @@ SELECT * FROM (
 
 
 def readings_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw readings failing validation, each with its first failing check."""
-    return air.split_readings(readings(spark, folder))[1]
+    """Raw readings failing validation, each with its first failing check, as written to the quarantine table."""
+    bad = air.split_readings(readings(spark, folder))[1]
+    return write_quarantine(bad, new_work_dir(spark, "readings-quarantine"))
 
 
 READINGS_CORRECTION_LOG_SQL = """
@@ -274,3 +277,11 @@ SELECT s.station_name, f.canonical, s.rows, f.spellings FROM s JOIN f USING (nor
 def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings of station names grouped by normal form, with the canonical one."""
     return air.station_name_variants(readings(spark, folder))
+
+
+READINGS_KEYED_LOAD_SQL = CURRENT_READINGS_SQL
+
+
+def readings_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert readings batch by batch into a keyed table and read the whole table back."""
+    return load_keyed(spark, readings(spark, folder), new_work_dir(spark, "readings-keyed"))

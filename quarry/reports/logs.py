@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.logline import REQUEST_PATTERN
 from quarry.operators import logs
-from quarry.sources.tables import read_table
+from quarry.plans.loads import write_quarantine
+from quarry.sources.tables import new_work_dir, read_table
 
 # Parsed requests in DuckDB: first-received copy of each (log_file, line_no),
 # kept when the whole line matches the request layout.
@@ -60,8 +61,8 @@ WHERE NOT regexp_full_match(line, '{REQUEST_PATTERN}')
 
 
 def log_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct lines the parser cannot turn into a request."""
-    return logs.rejected_lines(lines(spark, folder))
+    """Distinct lines the parser cannot turn into a request, as written to the quarantine table."""
+    return write_quarantine(logs.rejected_lines(lines(spark, folder)), new_work_dir(spark, "log-rejects"))
 
 
 LOG_UNIQUE_IPS_SQL = _with_requests("SELECT DISTINCT ip FROM req")

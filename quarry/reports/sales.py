@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import sales as S
-from quarry.sources.tables import read_table
+from quarry.plans.loads import sales_incremental_merge as merge_loads
+from quarry.plans.loads import write_quarantine
+from quarry.sources.tables import new_work_dir, read_table
 
 
 def book_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,8 +190,9 @@ SELECT * FROM (
 
 
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales rows unusable for revenue or dating, with the first rule broken."""
-    return S.split_sales(book_sales(spark, folder))[1]
+    """Sales rows unusable for revenue or dating, with the first rule broken, as written to the quarantine table."""
+    bad = S.split_sales(book_sales(spark, folder))[1]
+    return write_quarantine(bad, new_work_dir(spark, "sales-quarantine"))
 
 
 SALES_EXACT_DUPLICATES_SQL = """
@@ -239,3 +242,15 @@ FROM book_sales WHERE quantity IS NOT NULL GROUP BY genre
 def sales_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of units returned per genre."""
     return S.return_rates(book_sales(spark, folder))
+
+
+SALES_INCREMENTAL_MERGE_SQL = """
+SELECT sale_id, book_id, sale_date, quantity, price FROM book_sales
+QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY book_id DESC NULLS LAST, sale_date DESC NULLS LAST,
+                           quantity DESC NULLS LAST, price DESC NULLS LAST) = 1
+"""
+
+
+def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge sales month by month into a fact table keyed by sale_id and read it back."""
+    return merge_loads(spark, book_sales(spark, folder), new_work_dir(spark, "sales-fact"))

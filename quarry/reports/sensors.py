@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import sensors as S
-from quarry.sources.tables import read_table
+from quarry.plans.loads import write_quarantine
+from quarry.sources.tables import new_work_dir, read_table
 
 MEASURE_LIST = ", ".join(S.MEASURES)
 
@@ -109,8 +110,9 @@ SELECT source_file, site, from_date, cols AS columns FROM (
 
 
 def sensor_negative_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows holding a negative measure and the offending columns."""
-    return S.negative_values(series(spark, folder))
+    """Rows holding a negative measure and the offending columns, as written to the quarantine table."""
+    bad = S.negative_values(series(spark, folder))
+    return write_quarantine(bad, new_work_dir(spark, "sensor-negatives"))
 
 
 def pm25_approx_quantiles_by_site(spark: SparkSession, folder: str) -> DataFrame:
