@@ -119,9 +119,9 @@ def first_bracket(line="line") -> Column:
 
 
 def method(line="line") -> Column:
-    """Non-space run right after the first double quote; null when absent or empty."""
+    """Run of characters right after the first double quote, up to a space or quote; null when empty."""
     ln = _line(line)
-    pat = r'(?s)\A[^"]*"(\S+)'
+    pat = r'(?s)\A[^"]*"([^\s"]+)'
     return F.when(ln.rlike(pat), F.regexp_extract(ln, pat, 1))
 
 

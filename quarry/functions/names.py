@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+# Executors may not have this package installed: ship its task code by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 @F.pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

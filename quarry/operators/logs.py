@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.logline import (
+    REFERRER_PATTERN,
     distinct_lines,
     first_bracket,
     is_request,
@@ -22,6 +23,8 @@ from quarry.functions.logline import (
     stamp_time,
 )
 from quarry.functions.timeparts import utc_hour
+from quarry.operators.graph import pagerank
+from quarry.operators.sketches import heavy_hitters
 from quarry.operators.windows import sessions
 
 
@@ -204,3 +207,33 @@ def client_sessions(reqs_with_time: DataFrame, gap_seconds: int = 1800) -> DataF
         F.sum("n").alias("requests"),
         F.count(F.lit(1)).alias("urls"),
     )
+
+
+def url_heavy_hitters(reqs: DataFrame, share: float = 0.01) -> DataFrame:
+    """URLs with at least ``share`` of all parsed requests and their estimated counts (Misra-Gries)."""
+    return heavy_hitters(reqs.select("url"), "url", share=share)
+
+
+def transition_edges(lines: DataFrame, site: str = "https://www.shop.example") -> DataFrame:
+    """Weighted links (src, dst, weight) from same-site referrers to requested URLs.
+
+    Only request lines that carry a quoted referrer after the size count; the
+    site prefix is cut from the referrer, leaving '/' when nothing remains.
+    """
+    firsts = distinct_lines(lines.select("log_file", "line_no", "received_at", "line"), "line")
+    ref = firsts.select(
+        F.regexp_extract("line", REFERRER_PATTERN, 4).alias("dst"),
+        F.regexp_extract("line", REFERRER_PATTERN, 8).alias("referrer"),
+        F.col("line").rlike(REFERRER_PATTERN).alias("ok"),
+    )
+    rest = F.substring(F.col("referrer"), len(site) + 1, 1 << 30)
+    same_site = ref.where(F.col("ok") & F.col("referrer").startswith(site))
+    return same_site.groupBy(
+        F.when(rest == "", F.lit("/")).otherwise(rest).alias("src"), "dst"
+    ).agg(F.count(F.lit(1)).alias("weight"))
+
+
+def url_transition_rank(lines: DataFrame, site: str = "https://www.shop.example", damping: float = 0.85) -> DataFrame:
+    """PageRank of the site's URLs over referrer links."""
+    ranks = pagerank(transition_edges(lines, site), damping=damping)
+    return ranks.select(F.col("node").alias("url"), "rank")

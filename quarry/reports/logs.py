@@ -200,8 +200,8 @@ def log_response_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 LOG_METHOD_COUNTS_SQL = """
 SELECT method, count(*) AS lines FROM (
-  SELECT log_file, line_no, min(regexp_extract(line, '^[^"]*"(\\S+)', 1)) AS method
-  FROM access_lines WHERE regexp_matches(line, '^[^"]*"\\S') GROUP BY log_file, line_no)
+  SELECT log_file, line_no, min(regexp_extract(line, '^[^"]*"([^\\s"]+)', 1)) AS method
+  FROM access_lines WHERE regexp_matches(line, '^[^"]*"[^\\s"]') GROUP BY log_file, line_no)
 GROUP BY method
 """
 
@@ -259,3 +259,13 @@ FROM numbered GROUP BY ip, sid"""
 def log_client_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Client sessions split at 30 minutes of inactivity."""
     return logs.client_sessions(requests(spark, folder, with_time=True))
+
+
+def log_url_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs with at least 1% of parsed requests, with estimated counts."""
+    return logs.url_heavy_hitters(requests(spark, folder))
+
+
+def log_url_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of the site's URLs over same-site referrer links."""
+    return logs.url_transition_rank(lines(spark, folder))
