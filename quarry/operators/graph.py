@@ -1,10 +1,12 @@
 """PageRank over a weighted edge list, as an iterative DataFrame job.
 
 Each iteration joins the current ranks to the edges, sums the contributions
-per target and adds the teleport and dangling mass.  The dangling mass is one
-number collected per iteration.  Lineage is cut with ``checkpoint()`` every
-few iterations (to the session's checkpoint folder), so a lost executor
-recomputes at most those iterations.
+per target and adds the teleport and dangling mass.  Each iteration's ranks
+refer to the previous ones once, and one small aggregate per iteration brings
+back two numbers: the L1 change and the next dangling mass.  Every few
+iterations the ranks are checkpointed (to the session's checkpoint folder),
+which cuts the lineage, so a lost executor recomputes at most those
+iterations.
 """
 
 from __future__ import annotations
@@ -19,9 +21,9 @@ def pagerank(
     edges: DataFrame,
     *,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-9,
     max_iter: int = 200,
-    checkpoint_every: int = 10,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank of every node of ``edges(src, dst, weight)``; output (node, rank), ranks sum to 1.
 
@@ -45,30 +47,33 @@ def pagerank(
         return nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     held = None
+    dangling = 1.0 * nodes.where("dangling").count() / n
     for i in range(max_iter):
-        dangling = ranks.where("dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
         contrib = (
             e.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+            .withColumnRenamed("dst", "node")
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.select("node", "dangling", F.col("rank").alias("old"))
-            .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                "dangling",
-                "old",
-                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
-            )
+        # The new ranks refer to the previous ones once (through contrib), so
+        # the plan grows by one step per iteration until the next checkpoint.
+        new = nodes.join(contrib, "node", "left").select(
+            "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank")
         )
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
+        # One job per iteration: the change since the last ranks and the next dangling mass.
+        delta, dangling = (
+            new.join(ranks.select("node", F.col("rank").alias("old")), "node")
+            .agg(
+                F.sum(F.abs(F.col("rank") - F.col("old"))),
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+            )
+            .collect()[0]
+        )
         if held is not None:
             held.unpersist()
-        held = new
-        ranks = new.drop("old")
+        held = ranks = new
         if delta is not None and delta < tol:
             break
     return ranks.select("node", "rank")
