@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import air
-from quarry.sources.files import read_csv_files, write_parquet
+from quarry.sources.files import read_csv_folder, write_parquet
 from quarry.sources.keyed import KeyedTable
 from quarry.sources.schemas import AIR_READINGS
-from quarry.sources.tables import list_files
 
 
 def readings_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -27,17 +26,13 @@ def load_batches(spark: SparkSession, rows: DataFrame, table: KeyedTable, batch_
 
 
 def load_csv_batches(spark: SparkSession, csv_folder: str, table: KeyedTable) -> list[str]:
-    """Upsert each ``*.csv`` file of ``csv_folder`` as one batch, in name order."""
-    done = set(table.loaded_batches())
-    loaded = []
-    for name in list_files(spark, csv_folder):
-        if not name.endswith(".csv"):
-            continue
-        bid = name[: -len(".csv")]
-        if bid not in done:
-            table.upsert(read_csv_files(spark, [f"{csv_folder}/{name}"], AIR_READINGS), bid)
-        loaded.append(bid)
-    return loaded
+    """Upsert each ``*.csv`` file of ``csv_folder`` as one batch (ids named after the files).
+
+    One read of the folder with the declared schema and header check; each
+    file's rows are then published as their own batch, in name order.
+    """
+    rows = read_csv_folder(spark, csv_folder, AIR_READINGS, file_name_column="file")
+    return table.upsert_batches(rows, "file", keep_batch_col=False)
 
 
 def reports(readings: DataFrame) -> DataFrame:

@@ -34,6 +34,14 @@ def sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.summarize(series(spark, folder))
 
 
+SENSOR_SUMMARY_PM25_SQL = f'SELECT avg(pm25_ugm3) AS "avg_PM2.5", {SUMMARY_SELECT_SQL} FROM sensor_series'
+
+
+def sensor_summary_pm25(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary with the PM2.5 mean as a first, tenth metric (a dotted column name)."""
+    return S.summarize(series(spark, folder), metrics=S.SUMMARY_METRICS_WITH_PM25)
+
+
 SENSOR_SUMMARY_BY_SITE_SQL = f"SELECT site, {SUMMARY_SELECT_SQL} FROM sensor_series GROUP BY site"
 
 
