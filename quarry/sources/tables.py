@@ -76,7 +76,10 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a temporary name, then rename."""
+    """Write a new small text file atomically: to a temporary name, then rename.
+
+    Fails when ``path`` exists; callers name each file once.
+    """
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -86,9 +89,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
+    if fs.exists(target) or not fs.rename(tmp, target):
         raise OSError(f"could not publish {path}")
 
 
