@@ -44,7 +44,7 @@ def pagerank(
     )
     n = nodes.count()
     if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
+        return nodes.select("node", F.lit(0.0).alias("rank")).where(F.lit(False))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     held = None
     dangling = 1.0 * nodes.where("dangling").count() / n

@@ -198,7 +198,7 @@ def resent_lines(lines: DataFrame) -> DataFrame:
 def client_sessions(reqs_with_time: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per client: a new one starts after more than ``gap_seconds`` of inactivity."""
     timed = reqs_with_time.where(F.col("event_time").isNotNull()).select("ip", "url", "event_time")
-    tagged = sessions(timed, ["ip"], "event_time", gap_seconds=gap_seconds, chunk_seconds=max(gap_seconds, 3600))
+    tagged = sessions(timed, ["ip"], "event_time", gap_seconds=gap_seconds, chunk_seconds=gap_seconds)
     per_url = tagged.groupBy("ip", "session_start", "url").agg(
         F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last")
     )
