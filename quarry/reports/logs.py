@@ -120,7 +120,7 @@ def log_top_404_url(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOG_BYTES_BY_URL_SQL = _with_requests(
-    "SELECT url, count(*) AS requests, sum(bytes) AS bytes, max(bytes) AS max_bytes FROM req GROUP BY url"
+    "SELECT url, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes, max(bytes) AS max_bytes FROM req GROUP BY url"
 )
 
 
@@ -145,7 +145,7 @@ def log_error_rate_by_url(spark: SparkSession, folder: str) -> DataFrame:
 
 LOG_STATUS_CLASS_COUNTS_SQL = _with_requests(
     """SELECT substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class, count(*) AS requests,
-       sum(bytes) AS bytes FROM req GROUP BY 1"""
+       CAST(sum(bytes) AS BIGINT) AS bytes FROM req GROUP BY 1"""
 )
 
 
@@ -171,7 +171,7 @@ def log_approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 LOG_TOP_CLIENTS_SQL = _with_requests(
     """SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip) AS INTEGER) AS rank, ip, requests, bytes
-FROM (SELECT ip, count(*) AS requests, sum(bytes) AS bytes FROM req GROUP BY ip)
+FROM (SELECT ip, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes FROM req GROUP BY ip)
 ORDER BY requests DESC, ip LIMIT 10"""
 )
 
@@ -183,7 +183,7 @@ def log_top_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 LOG_REQUESTS_BY_HOUR_SQL = _with_requests(
     f""", timed AS (SELECT *, {STAMP_TIME_SQL.format(s='stamp')} AS t FROM req)
-SELECT date_trunc('hour', t) AS hour, count(*) AS requests, count(DISTINCT ip) AS clients, sum(bytes) AS bytes
+SELECT date_trunc('hour', t) AS hour, count(*) AS requests, count(DISTINCT ip) AS clients, CAST(sum(bytes) AS BIGINT) AS bytes
 FROM timed WHERE t IS NOT NULL GROUP BY 1"""
 )
 

@@ -40,7 +40,7 @@ def authors_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return S.authors_dimension(book_sales(spark, folder))
 
 
-SALES_BY_BOOK_SQL = f"SELECT book_id, sum(quantity) AS total_quantity, {_REV} AS total_sales FROM book_sales GROUP BY book_id"
+SALES_BY_BOOK_SQL = f"SELECT book_id, CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales FROM book_sales GROUP BY book_id"
 
 
 def sales_by_book(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def sales_by_book(spark: SparkSession, folder: str) -> DataFrame:
     return S.sales_by_book(book_sales(spark, folder))
 
 
-SALES_BY_TITLE_SQL = f"SELECT title, sum(quantity) AS total_quantity, {_REV} AS total_sales FROM book_sales GROUP BY title"
+SALES_BY_TITLE_SQL = f"SELECT title, CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales FROM book_sales GROUP BY title"
 
 
 def sales_by_title(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def sales_by_title(spark: SparkSession, folder: str) -> DataFrame:
 
 SALES_BY_MONTH_SQL = f"""
 SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
-       sum(quantity) AS total_quantity, {_REV} AS total_sales
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales
 FROM book_sales GROUP BY 1, 2
 """
 
@@ -69,7 +69,7 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_BY_GENRE_SQL = f"""
-SELECT genre, count(DISTINCT book_id) AS books, sum(quantity) AS total_quantity, {_REV} AS total_sales
+SELECT genre, count(DISTINCT book_id) AS books, CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales
 FROM book_sales GROUP BY genre
 """
 
@@ -80,7 +80,7 @@ def sales_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_BY_AUTHOR_SQL = f"""
-SELECT author_id, count(DISTINCT book_id) AS books, sum(quantity) AS total_quantity, {_REV} AS total_sales,
+SELECT author_id, count(DISTINCT book_id) AS books, CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales,
        count(DISTINCT author_name) AS names
 FROM book_sales GROUP BY author_id
 """
@@ -93,7 +93,7 @@ def sales_by_author(spark: SparkSession, folder: str) -> DataFrame:
 
 SALES_ROLLUP_YEAR_GENRE_SQL = f"""
 SELECT CASE WHEN grouping(year) = 1 THEN 'all' WHEN grouping(genre) = 1 THEN 'year' ELSE 'year_genre' END AS level,
-       year, genre, sum(quantity) AS total_quantity, {_REV} AS total_sales
+       year, genre, CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales
 FROM (SELECT CAST(year(sale_date) AS INTEGER) AS year, * EXCLUDE (sale_date) FROM book_sales)
 GROUP BY ROLLUP (year, genre)
 """
@@ -108,7 +108,7 @@ TOP_BOOKS_PER_MONTH_SQL = f"""
 SELECT year, month, CAST(rank AS INTEGER) AS rank, book_id, total_quantity, total_sales FROM (
   SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY total_sales DESC NULLS LAST, book_id) AS rank
   FROM (SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month, book_id,
-               sum(quantity) AS total_quantity, {_REV} AS total_sales
+               CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales
         FROM book_sales WHERE sale_date IS NOT NULL GROUP BY 1, 2, 3))
 WHERE rank <= 3
 """
@@ -121,10 +121,10 @@ def top_books_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 SALES_RUNNING_TOTAL_BY_MONTH_SQL = f"""
 SELECT year, month, total_quantity,
-       sum(total_quantity) OVER (ORDER BY year, month) AS running_quantity,
+       CAST(sum(total_quantity) OVER (ORDER BY year, month) AS BIGINT) AS running_quantity,
        total_sales, CAST(sum(total_sales) OVER (ORDER BY year, month) AS DECIMAL(38,2)) AS running_sales
 FROM (SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
-             sum(quantity) AS total_quantity, coalesce({_REV}, 0) AS total_sales
+             CAST(sum(quantity) AS BIGINT) AS total_quantity, coalesce({_REV}, 0) AS total_sales
       FROM book_sales WHERE sale_date IS NOT NULL GROUP BY 1, 2)
 """
 
@@ -153,7 +153,7 @@ AUTHOR_NAME_VARIANTS_SQL = """
 WITH s AS (SELECT author_id, author_name, count(*) AS rows FROM book_sales
            WHERE author_id IS NOT NULL AND author_name IS NOT NULL GROUP BY 1, 2)
 SELECT author_id, count(*) AS spellings, arg_min(author_name, (-rows, author_name)) AS main_name,
-       max(rows) AS main_rows, sum(rows) - max(rows) AS other_rows
+       max(rows) AS main_rows, CAST(sum(rows) - max(rows) AS BIGINT) AS other_rows
 FROM s GROUP BY author_id HAVING count(*) >= 2
 """
 
@@ -211,7 +211,7 @@ def sales_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_ID_CONFLICTS_SQL = """
-SELECT sale_id, count(*) AS versions, sum(n) AS rows, min(quantity) AS min_quantity, max(quantity) AS max_quantity
+SELECT sale_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS rows, min(quantity) AS min_quantity, max(quantity) AS max_quantity
 FROM (SELECT sale_id, book_id, title, author_id, author_name, genre, publish_date, sale_date, quantity, price,
              count(*) AS n FROM book_sales
       GROUP BY sale_id, book_id, title, author_id, author_name, genre, publish_date, sale_date, quantity, price)
@@ -230,8 +230,8 @@ def sales_approx_distinct_books_by_month(spark: SparkSession, folder: str) -> Da
 
 
 SALES_RETURN_RATES_SQL = """
-SELECT genre, coalesce(sum(CASE WHEN quantity > 0 THEN quantity END), 0) AS sold,
-       coalesce(sum(CASE WHEN quantity < 0 THEN -quantity END), 0) AS returned,
+SELECT genre, CAST(coalesce(sum(CASE WHEN quantity > 0 THEN quantity END), 0) AS BIGINT) AS sold,
+       CAST(coalesce(sum(CASE WHEN quantity < 0 THEN -quantity END), 0) AS BIGINT) AS returned,
        CASE WHEN coalesce(sum(CASE WHEN quantity > 0 THEN quantity END), 0) <> 0
             THEN coalesce(sum(CASE WHEN quantity < 0 THEN -quantity END), 0)
                  / sum(CASE WHEN quantity > 0 THEN quantity END) END AS return_rate
