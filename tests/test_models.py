@@ -85,6 +85,7 @@ def test_forecasts_cover_the_next_period(spark, sf001):
     f = R.no2_next_hour_forecast(spark, sf001).collect()
     stations = R.station_profiles(R.current_readings(spark, sf001)).count()
     assert len(f) >= stations and all(math.isfinite(r.no2_forecast) for r in f)
+    assert f[0].holdout_rmse <= f[0].persistence_rmse
     h = R.log_hourly_traffic_forecast(spark, sf001).collect()
     assert len(h) == 24 and all(r.forecast_requests >= 0 for r in h)
     assert h[0].holdout_rmse <= h[0].naive_rmse
