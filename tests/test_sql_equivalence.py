@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB on the same tables."""
+"""Every report with equivalent SQL matches DuckDB on the same tables."""
 
 import pytest
 
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("module,query", CASES, ids=[q for _, q in CASES])
 @pytest.mark.parametrize("scale", ["odd", "sf001"])
-def test_matches_reference_sql(spark, module, query, scale, request):
+def test_matches_duckdb_sql(spark, module, query, scale, request):
     folder = request.getfixturevalue(scale)
     df = getattr(module, query)(spark, folder)
     problem = diff(df, duck(folder), getattr(module, query.upper() + "_SQL"))
