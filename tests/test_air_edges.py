@@ -57,6 +57,15 @@ def test_keyed_table_laws(spark, batch1):
     assert as_dict(air.avg_no2_by_station(table.read()), "station_name", "average_NO2")["north"] == 20.0
     table.compact()
     assert table.read().count() == 5
+    # After compaction: a folded batch replayed changes nothing, a new one merges.
+    table.upsert(batch1, "b1")
+    newer = spark.createDataFrame([reading(1, 1, "north", 30.0, 40.0, batch=3), reading(9, 4, "west", 1.0, 1.0, batch=3)], AIR_READINGS)
+    table.upsert(newer, "b3")
+    cur = table.read()
+    assert cur.count() == 6
+    assert as_dict(air.avg_no2_by_station(cur), "station_name", "average_NO2")["north"] == 25.0
+    table.compact()
+    assert sorted(table.read().collect()) == sorted(cur.collect())
 
 
 def test_null_key_is_rejected(spark, batch1):
