@@ -91,6 +91,8 @@ def test_forecasts_cover_the_next_period(spark, sf001):
     assert h[0].holdout_rmse <= h[0].naive_rmse
     s = R.sales_monthly_forecast(spark, sf001).collect()
     assert s and all(math.isfinite(r.units_forecast) for r in s)
+    # The forecast uses the regression only when it beat the seasonal naive one on held-out months.
+    assert (s[0].method == "regression") == (s[0].units_holdout_rmse <= s[0].units_naive_rmse)
 
 
 def test_bot_scoring_flags_the_busiest_client(spark, sf001):
