@@ -12,11 +12,6 @@ import duckdb
 TABLES = ("air_readings", "sensor_series", "access_lines", "book_sales")
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -35,7 +30,7 @@ def _norm(v, digits: int):
             return "NaN"
         return round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
-        return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v.to_integral_value() or True else v
+        return v.quantize(decimal.Decimal("0.01"))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
