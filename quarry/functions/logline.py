@@ -57,21 +57,21 @@ _EITHER_PATTERN = REQUEST_PATTERN.replace(r"\A", r"\A(?:", 1).replace(r"\z", r"|
 _REWRITE = "$1 $3 $4 $5 $6 $7 $2$9"
 
 
-def with_request(df: DataFrame, line: str = "line", name: str = "r") -> DataFrame:
-    """Add struct column ``name`` with the parsed fields of ``line``; null when it does not match.
-
-    Fields: ip, stamp (bracketed text), method, url, protocol, status (int),
-    bytes (bigint; 0 for '-', null beyond bigint).  The rewrite and the split
-    each run in their own projection, so each is evaluated once per line.
-    """
+def with_request_regex(df: DataFrame, line: str = "line", name: str = "r") -> DataFrame:
+    """``with_request`` done entirely by the whole-line pattern (one regex pass per line)."""
     rewritten = F.col("__rw")
     ok = rewritten.isNotNull() & ~rewritten.startswith(" ")
     staged = df.withColumn("__rw", F.regexp_replace(F.col(line), _EITHER_PATTERN, _REWRITE)).withColumn(
         "__parts", F.when(ok, F.split(rewritten, " ", 7))
     )
     parts = F.col("__parts")
+    return staged.withColumn(name, F.when(parts.isNotNull(), _fields(parts))).drop("__rw", "__parts")
+
+
+def _fields(parts: Column) -> Column:
+    """Struct of request fields from [ip, method, url, protocol, status, size, stamp]."""
     size = parts.getItem(5)
-    fields = F.struct(
+    return F.struct(
         parts.getItem(0).alias("ip"),
         parts.getItem(6).alias("stamp"),
         parts.getItem(1).alias("method"),
@@ -80,7 +80,56 @@ def with_request(df: DataFrame, line: str = "line", name: str = "r") -> DataFram
         parts.getItem(4).cast("int").alias("status"),
         F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.try_cast("bigint")).alias("bytes"),
     )
-    return staged.withColumn(name, F.when(parts.isNotNull(), fields)).drop("__rw", "__parts")
+
+
+# The start of a request line: the client token, then ' - - ['.
+_PREFIX_PATTERN = r"\A\S+ - - \["
+# What must follow the bracketed stamp's closing '] "'; group 6 catches the rest otherwise.
+_TAIL_PATTERN = r'(?s)\A(?:(GET|POST) (\S+) (\S+)" (\d{3}) (\d+|-).*|(.*))\z'
+_CLOSE = '] "'
+
+
+def with_request(df: DataFrame, line: str = "line", name: str = "r") -> DataFrame:
+    """Add struct column ``name`` with the parsed fields of ``line``; null when it does not match.
+
+    Fields: ip, stamp (bracketed text), method, url, protocol, status (int),
+    bytes (bigint; 0 for '-', null beyond bigint).
+
+    The greedy stamp ends at the last '] "' for which the rest of the line
+    reads as a request, so the text after the *last* '] "' is tried first,
+    with a short anchored pattern; when it reads as a request, that is the
+    split the whole-line pattern would take.  Only lines that start like a
+    request but fail there (another method, a '] "' inside the URL) go
+    through the whole-line pattern.  Each costly expression sits in its own
+    projection, so each runs at most once per line.
+    """
+    ln = F.col(line)
+    staged = (
+        df.withColumn("__pre", F.coalesce(ln.rlike(_PREFIX_PATTERN), F.lit(False)) & (F.instr(ln, _CLOSE) > 0))
+        .withColumn("__tail", F.when(F.col("__pre"), F.substring_index(ln, _CLOSE, -1)))
+        .withColumn("__tr", F.regexp_replace(F.col("__tail"), _TAIL_PATTERN, "$1 $2 $3 $4 $5 $6"))
+        .withColumn(
+            "__fast",
+            F.when(F.col("__tr").isNotNull() & ~F.col("__tr").startswith(" "), F.split(F.col("__tr"), " ", 6)),
+        )
+        .withColumn(
+            "__slow",
+            F.when(F.col("__pre") & F.col("__fast").isNull(), F.regexp_replace(ln, _EITHER_PATTERN, _REWRITE)),
+        )
+        .withColumn(
+            "__slow_parts",
+            F.when(F.col("__slow").isNotNull() & ~F.col("__slow").startswith(" "), F.split(F.col("__slow"), " ", 7)),
+        )
+    )
+    fast = F.col("__fast")
+    ip = F.substring_index(ln, " ", 1)
+    stamp_len = F.length(ln) - F.length(ip) - F.lit(6) - F.lit(3) - F.length(F.col("__tail"))
+    stamp = F.substring(ln, F.length(ip) + F.lit(7), stamp_len)
+    fast_parts = F.array(ip, fast.getItem(0), fast.getItem(1), fast.getItem(2), fast.getItem(3), fast.getItem(4), stamp)
+    parts = F.when(fast.isNotNull(), fast_parts).otherwise(F.col("__slow_parts"))
+    staged = staged.withColumn("__parts", parts)
+    out = staged.withColumn(name, F.when(F.col("__parts").isNotNull(), _fields(F.col("__parts"))))
+    return out.drop("__pre", "__tail", "__tr", "__fast", "__slow", "__slow_parts", "__parts")
 
 
 def requests_only(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
