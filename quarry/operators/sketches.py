@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from quarry.sources.tables import ensure_checkpoint_dir
+
 # Executors may not have this package installed: ship its task code by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -64,7 +66,10 @@ def heavy_hitters(values: DataFrame, column: str, share: float = 0.01, max_error
     k = math.ceil(1 / error)
     items = values.select(F.col(column).cast("string").alias("item"))
     summaries = items.mapInPandas(_summarize(k), _SUMMARY)
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"))
+    # At most k counters per input partition: small, and read twice below, so
+    # materialise it once instead of recomputing the whole input.
+    ensure_checkpoint_dir(values.sparkSession)
+    merged = summaries.groupBy("item").agg(F.sum("n").alias("n")).checkpoint()
     total_row = merged.where(F.col("item").isNull()).select("n").collect()
     total = int(total_row[0][0]) if total_row and total_row[0][0] is not None else 0
     threshold = (share - 1.0 / (k + 1)) * total
