@@ -149,7 +149,11 @@ def sessions(
         )
         .select(*k, "__c", "__first", "__first_start")
     )
-    tagged = local.join(chained, on=[*keys, "__c"], how="inner")
+    right = chained.select(*[F.col(k).alias(f"__r{i}") for i, k in enumerate(keys)], F.col("__c").alias("__rc"),
+                           "__first", "__first_start")
+    cond = [local[k].eqNullSafe(right[f"__r{i}"]) for i, k in enumerate(keys)] + [local["__c"] == right["__rc"]]
+    # Null-safe on the keys: a null key is one group, like everywhere else.
+    tagged = local.join(right, cond, "inner").drop(*[f"__r{i}" for i in range(len(keys))], "__rc")
     start = F.when(F.col("__local_start") == F.col("__first"), F.col("__first_start"))
     out = tagged.withColumn(
         "session_start",

@@ -34,7 +34,7 @@ def test_consecutive_runs_match_brute_force(spark):
 def brute_sessions(events, gap):
     out = {}
     for key in {k for k, _ in events}:
-        ts = sorted(t for k, t in events if k == key)
+        ts = sorted(t for k, t in events if k == key)  # None is one key
         start = prev = ts[0]
         for t in ts:
             if t - prev > gap:
@@ -48,7 +48,7 @@ def brute_sessions(events, gap):
 def test_sessions_match_brute_force(spark):
     rnd = random.Random(5)
     events = []
-    for key in ("x", "y", "z"):
+    for key in ("x", "y", None):
         t = 0
         for _ in range(400):
             t += rnd.choice([10, 60, 200, 900, 1799, 1800, 1801, 4000, 20000])
