@@ -310,3 +310,14 @@ def station_name_variants(readings: DataFrame) -> DataFrame:
     return per_spelling.join(per_form, "__norm").select(
         "station_name", F.col("__best.s").alias("canonical"), "rows", "spellings"
     )
+
+
+def diurnal_no2_profile(current: DataFrame) -> DataFrame:
+    """Per station and UTC hour of day (0-23): current readings and mean NO2.
+
+    Shows the daily cycle (traffic peaks) of each station.
+    """
+    hod = (hour_index("measured_at") % 24).cast("int")
+    return current.groupBy("station_name", hod.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("NO2").alias("no2_mean")
+    )

@@ -260,3 +260,22 @@ def merge_sales(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     if existing is not None:
         rows = existing.select(*SALE_COLUMNS).unionByName(rows)
     return latest_per_key(rows, ["sale_id"], ["book_id", "sale_date", "quantity", "price"])
+
+
+def top_authors_by_year(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` authors (by author_id) with the most revenue in each year of sale.
+
+    Ties go to the smaller author_id; authors with no priced sales rank last.
+    The window ranks per-(year, author) totals, one row per author per year.
+    """
+    per = (
+        sales.where(F.col("sale_date").isNotNull() & F.col("author_id").isNotNull())
+        .groupBy(F.year("sale_date").alias("year"), "author_id")
+        .agg(*_totals())
+    )
+    w = Window.partitionBy("year").orderBy(F.col("total_sales").desc_nulls_last(), F.col("author_id").asc())
+    return (
+        per.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("year", "rank", "author_id", "total_quantity", "total_sales")
+    )

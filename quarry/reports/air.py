@@ -285,3 +285,15 @@ READINGS_KEYED_LOAD_SQL = CURRENT_READINGS_SQL
 def readings_keyed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert readings batch by batch into a keyed table and read the whole table back."""
     return load_keyed(spark, readings(spark, folder), new_work_dir(spark, "readings-keyed"))
+
+
+STATION_DIURNAL_NO2_PROFILE_SQL = _with_current(
+    """SELECT station_name, CAST(hour(measured_at AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
+       count(*) AS readings, avg("NO2") AS no2_mean
+FROM cur GROUP BY 1, 2"""
+)
+
+
+def station_diurnal_no2_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean NO2 per station and UTC hour of day over current readings."""
+    return air.diurnal_no2_profile(current(spark, folder))

@@ -254,3 +254,18 @@ QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY book_id DESC NULLS LAST
 def sales_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge sales month by month into a fact table keyed by sale_id and read it back."""
     return merge_loads(spark, book_sales(spark, folder), new_work_dir(spark, "sales-fact"))
+
+
+SALES_TOP_AUTHORS_BY_YEAR_SQL = f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, author_id, total_quantity, total_sales FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_sales DESC NULLS LAST, author_id) AS rank
+  FROM (SELECT CAST(year(sale_date) AS INTEGER) AS year, author_id,
+               CAST(sum(quantity) AS BIGINT) AS total_quantity, {_REV} AS total_sales
+        FROM book_sales WHERE sale_date IS NOT NULL AND author_id IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 5
+"""
+
+
+def sales_top_authors_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The five authors with the most revenue in each year of sale."""
+    return S.top_authors_by_year(book_sales(spark, folder))
