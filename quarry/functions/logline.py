@@ -10,9 +10,12 @@ Lines with an authenticated user, another or lower-case method, no protocol, a
 status of another length or leading spaces do not match.  When several splits
 fit, the greedy stamp takes the longest bracketed text.
 
-Everything runs inside the JVM: one ``rlike`` test and one ``regexp_replace``
-that rewrites a matching line into its fields joined by a separator, which
-``split`` then cuts.  That is two regex passes per line instead of one per field.
+Everything runs inside the JVM.  ``with_request`` first reads the text after
+the last '] "' with a short anchored pattern and falls back to the whole-line
+pattern only for lines that start like a request but fail there;
+``with_request_regex`` is the whole-line pattern alone, a single
+``regexp_replace`` that rewrites a line into space-separated fields for
+``split``.  The two agree on every line.
 """
 
 from __future__ import annotations
