@@ -67,10 +67,18 @@ def sales_by_genre(sales: DataFrame) -> DataFrame:
 
 
 def sales_by_author(sales: DataFrame) -> DataFrame:
-    """Distinct books, units, revenue and distinct name spellings per author_id."""
-    return sales.groupBy("author_id").agg(
+    """Distinct books, units, revenue and distinct name spellings per author_id.
+
+    Rows are first combined per (author, book, spelling), a partial hash
+    aggregate, so the distinct counts run over that much smaller table.
+    """
+    per = sales.groupBy("author_id", "book_id", "author_name").agg(
+        total_units().alias("q"), F.sum(revenue()).alias("r")
+    )
+    return per.groupBy("author_id").agg(
         F.count_distinct("book_id").alias("books"),
-        *_totals(),
+        F.sum("q").alias("total_quantity"),
+        F.sum("r").cast(REVENUE_TYPE).alias("total_sales"),
         F.count_distinct("author_name").alias("names"),
     )
 
@@ -187,8 +195,11 @@ def book_attribute_conflicts(sales: DataFrame) -> DataFrame:
     def distinct_with_null(c: str):
         return F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
 
-    out = sales.groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("rows"),
+    # Combine identical attribute rows first, so the distinct counts run over
+    # one row per (book, attribute combination).
+    combos = sales.groupBy("book_id", *attrs).agg(F.count(F.lit(1)).alias("__n"))
+    out = combos.groupBy("book_id").agg(
+        F.sum("__n").alias("rows"),
         *[distinct_with_null(a).cast("bigint").alias(n) for a, n in zip(attrs, names)],
     )
     cond = None
