@@ -21,7 +21,8 @@ CORE = [
     air.o3_daily_max_8h_mean, air.no2_gap_fill, sensors.sensor_summary, sensors.sensor_dedup,
     sensors.sensor_outage_intervals, logs.access_log_parse, logs.log_client_sessions,
     logs.log_requests_by_hour, sales.sales_by_month, sales.sales_rollup_year_genre,
-    sales.top_books_per_month, sales.sales_month_over_month,
+    sales.top_books_per_month, sales.sales_month_over_month, air.station_diurnal_no2_profile,
+    sales.sales_top_authors_by_year, sales.book_attribute_conflicts, sales.sales_by_author,
 ]
 
 
