@@ -99,3 +99,27 @@ def test_quarantine_reasons(spark, batch1):
     got = {(r.reading_id, r.reason) for r in bad.collect()}
     assert got == {(None, "null_key"), (5, "null_station"), (7, "null_station"), (8, "negative_value")}
     assert good.count() + bad.count() == rows.count()
+
+
+def test_keyed_load_resumes_after_a_stop(spark, odd):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.loads import readings_keyed_load
+    from quarry.reports.air import readings
+
+    rows = readings(spark, odd)
+    root = new_work_dir(spark, "resume")
+    # A run that stopped after the first batches, leaving an unpublished staging folder.
+    first = readings_table_for(spark, root)
+    first.upsert_batches(rows.where(F.col("batch_no") <= 3), "batch_no")
+    rows.where(F.col("batch_no") == 4).write.parquet(f"{root}/_staging/stopped")
+    resumed = readings_keyed_load(spark, rows, root)
+    assert sorted(resumed.collect()) == sorted(air.current_readings(rows).collect())
+    # Loading the whole sequence again changes nothing.
+    assert sorted(readings_keyed_load(spark, rows, root).collect()) == sorted(resumed.collect())
+
+
+def readings_table_for(spark, root):
+    from quarry.plans.air_quality import readings_table
+
+    return readings_table(spark, root)
