@@ -261,7 +261,9 @@ def read_records(places: DataFrame) -> DataFrame:
                 yield pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     wanted = places.select("path", "offset", "length")
-    return wanted.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset").mapInPandas(read, CAPTURE)
+    # A place is a few bytes and its record may be large: a fixed number of tasks, never merged by their input's size.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return wanted.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset").mapInPandas(read, CAPTURE)
 
 
 @dataclass
