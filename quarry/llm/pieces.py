@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from quarry.llm.shared import utf8
@@ -30,7 +31,7 @@ UNKNOWN_PENALTY = 10.0
 class PieceEncoder(dict):
     """Ids (32-bit integers in bytes) of words, found on first use; ``remember`` bounds the words held."""
 
-    def __init__(self, model: str, remember: int = 400_000):
+    def __init__(self, model: str, remember: int = 300_000):
         super().__init__()
         self._model, self._remember = SentencePieceProcessor(model_file=model), remember
         ids = range(self._model.get_piece_size())
@@ -38,7 +39,9 @@ class PieceEncoder(dict):
         self._bytes = {int(self._model.id_to_piece(i)[1:-1], 16): i for i in ids if self._model.is_byte(i)}
         self._pieces = {i: self._model.id_to_piece(i) for i in ids if i not in special and not self._model.is_byte(i)}
         self._unknown_id = self._model.unk_id()
-        self._values = {i: b for b, i in self._bytes.items()}
+        values = {i: b for b, i in self._bytes.items()}
+        spell = lambda i: bytes([values[i]]) if i in values else self._pieces.get(i, " ⁇ ").replace(MARK, " ").encode()
+        self._spelled = [spell(i) for i in ids]
         self._automaton = ahocorasick.Automaton()
         for i, piece in self._pieces.items():
             self._automaton.add_word(piece, (len(piece), self._model.get_score(i), i))
@@ -83,10 +86,22 @@ class PieceEncoder(dict):
 
     def text(self, ids: bytes) -> str:
         """The text that ids stand for, without the space that encoding puts in front."""
-        parts: list[bytes] = []
-        for i in array("I", ids):
-            parts.append(bytes([self._values[i]]) if i in self._values else self._pieces.get(i, " ⁇ ").encode())
-        return b"".join(parts).decode("utf-8", "replace").replace(MARK, " ")[1:]
+        return b"".join(map(self._spelled.__getitem__, array("I", ids))).decode("utf-8", "replace")[1:]
+
+
+def _with_column(rows: DataFrame, read: Column, name: str, kind: DataType, make: Callable[[], Callable[[list], pa.Array]]) -> DataFrame:
+    """Add a column made from ``read`` in Python, a few hundred rows at a time so that long texts do not add up."""
+    rows = rows.drop(name)
+    schema = StructType([*rows.schema.fields, StructField(name, kind)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = make()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                *kept, source = batch.slice(at, 256).columns
+                yield pa.RecordBatch.from_arrays([*kept, of(source.to_pylist())], names=schema.names)
+
+    return rows.withColumn("_read", read).mapInArrow(run, schema)
 
 
 def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
@@ -95,22 +110,24 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     ``model`` is the path of a SentencePiece model file that executors can open.
     """
 
-    @F.pandas_udf("array<int>")
-    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def make() -> Callable[[list], pa.Array]:
         encoder = PieceEncoder(model)
-        for batch in texts:
-            yield pd.Series([np.frombuffer(encoder.ids(t.decode("utf-8", "replace")), "<i4") for t in batch], dtype=object)
 
-    return docs.withColumn("ids", of(utf8(text)))
+        def ids(texts: list[bytes]) -> pa.Array:
+            found = [encoder.ids(t.decode("utf-8", "replace")) for t in texts]
+            ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
+            return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
+
+        return ids
+
+    return _with_column(docs, utf8(text), "ids", ArrayType(IntegerType()), make)
 
 
 def decode(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def make() -> Callable[[list], pa.Array]:
         encoder = PieceEncoder(model)
-        for batch in batches:
-            yield pd.Series(["" if i is None else encoder.text(np.asarray(i, "<u4").tobytes()) for i in batch], dtype=object)
+        return lambda rows: pa.array([encoder.text(array("I", i or []).tobytes()) for i in rows], pa.string())
 
-    return encoded.withColumn("decoded", of(F.col(ids)))
+    return _with_column(encoded, F.col(ids), "decoded", StringType(), make)

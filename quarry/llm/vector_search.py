@@ -118,7 +118,7 @@ def _usable(vector: str) -> Column:
 
 
 def _best(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best points of a chunk for each query, ties to the smaller id."""
+    """The ``k`` best points of a chunk for each query, ties to the smaller id; none below the query's ``least``."""
     x, ids, found = _stack(points["vector"]), points["point"].to_numpy(), []
     unit = _unit(x)
     for start in range(0, len(queries), 512):
@@ -126,6 +126,8 @@ def _best(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
         y = _stack(part["vector"])
         rough = _unit(y) @ unit.T
         least = np.partition(rough, -min(k, len(x)), 1)[:, -min(k, len(x))] - 1e-9
+        if "least" in part:
+            least = np.maximum(least, part["least"].to_numpy())
         for row, query in enumerate(part["query"].to_numpy()):
             near = np.flatnonzero(rough[row] >= least[row])
             score = cosine(x[near], np.broadcast_to(y[row], (len(near), y.shape[1])))
@@ -212,14 +214,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
         return (point % leaf.map(chunks)).astype("int32")
 
     wanted = asked.groupBy("query").agg(F.first("vector").alias("vector"))
-    wanted = wanted.select("query", "vector", F.explode(route("vector")).alias("at")).select("query", "vector", "at.*")
+    # The sample's own nearest are candidates already; what is further off than all of them need not be sent on.
+    pairs = "query bigint, point bigint, score double"
+    known = materialize(wanted.mapInPandas(lambda batches: (_best(sample, b, k + 1) for b in batches if len(b)), pairs), "vector-known")
+    wanted = wanted.join(known.groupBy("query").agg((F.min("score") - 1e-9).alias("least")), "query")
+    wanted = wanted.select("query", "vector", "least", F.explode(route("vector")).alias("at"))
+    wanted = wanted.select("query", "vector", "least", "at.*")
     stored = filed.select("point", "vector", "leaf", chunk("leaf", "point").alias("chunk"))
-    schema = "query bigint, point bigint, score double"
 
     def search(stored: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         return _best(stored, wanted, k + 1) if len(stored) and len(wanted) else pd.DataFrame({"query": [], "point": [], "score": []})
 
-    scored = stored.groupBy("leaf", "chunk").cogroup(wanted.groupBy("leaf", "chunk")).applyInPandas(search, schema)
+    scored = stored.groupBy("leaf", "chunk").cogroup(wanted.groupBy("leaf", "chunk")).applyInPandas(search, pairs)
+    scored = scored.unionByName(known).groupBy("query", "point").agg(F.max("score").alias("score"))
     # Back from points to rows: every id of a point shares its score.
     each = scored.join(filed.select("point", "ids"), "point").select("query", F.explode("ids").alias("point"), "score")
     near = _top(each, k + 1).groupBy("query").agg(F.collect_list(F.struct((-F.col("score")).alias("away"), F.col("point").alias("id"))).alias("near"))
