@@ -203,13 +203,16 @@ def pollutant_correlations(current: DataFrame, x: str = "NO2", y: str = "O3") ->
     both = F.col(x).isNotNull() & F.col(y).isNotNull()
     out = current.groupBy("station_name").agg(
         F.count_if(both).alias("pairs"),
-        F.corr(x, y).alias("__r"),
+        # Null rather than a division by zero when a measure never changes.
+        F.try_divide(
+            F.covar_samp(x, y), F.stddev_samp(F.when(both, F.col(x))) * F.stddev_samp(F.when(both, F.col(y)))
+        ).alias("__r"),
     )
     r = F.col("__r")
     return out.select(
         "station_name",
         "pairs",
-        F.when((F.col("pairs") >= 2) & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias(
+        F.when((F.col("pairs") >= 2) & r.isNotNull() & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias(
             "corr_no2_o3"
         ),
     )

@@ -29,7 +29,7 @@ def pagerank(
 
     Weighted out-links; nodes without out-links spread their rank evenly over
     all nodes; teleport is uniform.  Iterates until the L1 change is below
-    ``tol`` or ``max_iter`` rounds.
+    ``tol``; still changing after ``max_iter`` rounds is an error.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -76,4 +76,6 @@ def pagerank(
         held = ranks = new
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds; allow more or use a lower damping")
     return ranks.select("node", "rank")

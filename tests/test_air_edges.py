@@ -74,6 +74,15 @@ def test_null_key_is_rejected(spark, batch1):
     table.upsert(batch1.unionByName(bad), "b1")
     assert table.read().count() == 5
     assert table.rejects().count() == 1
+    table.upsert(batch1.unionByName(bad), "b1")
+    assert table.read().count() == 5
+    assert table.rejects().count() == 1
+
+
+def test_correlation_is_null_for_a_constant_measure(spark):
+    rows = [reading(i, i, "flat", 5.0, float(i)) for i in range(1, 4)] + [reading(i + 9, i, "even", float(i), 2.0 * i) for i in range(1, 4)]
+    found = as_dict(air.pollutant_correlations(spark.createDataFrame(rows, AIR_READINGS)), "station_name", "corr_no2_o3")
+    assert found["flat"] is None and abs(found["even"] - 1) < 1e-9
 
 
 def test_bulk_batches_equal_one_at_a_time(spark, batch1):
@@ -81,7 +90,7 @@ def test_bulk_batches_equal_one_at_a_time(spark, batch1):
     rows = batch1.unionByName(later)
     a = KeyedTable(spark, new_work_dir(spark, "bulk"), ["reading_id"], ["batch_no", "loaded_at"])
     assert a.upsert_batches(rows, "batch_no") == ["batch_no_1", "batch_no_2"]
-    assert a.upsert_batches(rows, "batch_no") == []
+    assert a.upsert_batches(rows, "batch_no") == ["batch_no_1", "batch_no_2"]
     b = KeyedTable(spark, new_work_dir(spark, "single"), ["reading_id"], ["batch_no", "loaded_at"])
     b.upsert(batch1, "one")
     b.upsert(later, "two")

@@ -107,3 +107,10 @@ def test_anomaly_scores(spark, sf001):
     rows = R.sensor_anomaly_model(spark, sf001)
     assert rows.count() == R.sensors.dedup(R.series(spark, sf001)).count()
     assert rows.where("score < 0").count() == 0
+
+
+def test_kmeans_fills_every_cluster_when_points_repeat(spark):
+    from quarry.operators.models import stable_kmeans
+
+    points = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 4.0)], "name string, x double")
+    assert {r["cluster"] for r in stable_kmeans(points, ["x"], 3).collect()} == {0, 1, 2}

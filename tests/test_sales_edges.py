@@ -91,3 +91,24 @@ def test_incremental_merge_laws(spark, odd):
         table.upsert(src.where(F.year("sale_date") == y).select(*S.SALE_COLUMNS), f"year_{y}")
     table.upsert(src.where(F.col("sale_date").isNull()).select(*S.SALE_COLUMNS), "undated")
     assert sorted(table.read().collect()) == by_month
+
+
+def test_merge_takes_changed_and_new_sales_of_a_loaded_month(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from quarry.plans.loads import sales_incremental_merge
+    from quarry.sources.tables import new_work_dir
+
+    day, price = dt.date(2024, 3, 5), Decimal("2.00")
+    frame = lambda rows: spark.createDataFrame(rows, "sale_id bigint, book_id bigint, sale_date date, quantity int, price decimal(10,2)")
+    root = new_work_dir(spark, "merge-again")
+    sales_incremental_merge(spark, frame([(1, 1, day, 1, price), (2, 1, None, 1, price)]), root)
+    later = sales_incremental_merge(spark, frame([(1, 1, day, 3, price), (3, 1, day, 1, price), (4, 1, None, 1, price)]), root)
+    assert {(r["sale_id"], r["quantity"]) for r in later.collect()} == {(1, 3), (2, 1), (3, 1), (4, 1)}
+
+
+def test_a_table_is_recognised_under_other_spellings():
+    from quarry.plans.book_sales import _may_be_same_table
+
+    assert _may_be_same_table('APP."Sales"', "sales") and not _may_be_same_table("new.sales", "old.sales")
