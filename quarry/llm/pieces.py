@@ -4,7 +4,9 @@ All pieces are in one Aho-Corasick automaton.  A single pass over a text
 follows its output links to every piece that ends at each position and relaxes
 the best score there, which leaves the Viterbi segmentation: the one with the
 highest sum of piece scores.  Vocabularies do not have pieces that run on into
-a next word, so words are segmented one by one and remembered.
+a next word, so words are segmented one by one and remembered.  They do have
+every character of their pieces as a piece, so any other character, spelled in
+bytes, splits a word.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -24,8 +28,6 @@ from sentencepiece import SentencePieceProcessor
 from quarry.llm.shared import utf8
 
 MARK = "▁"
-# What an unknown character costs beyond the worst piece.
-UNKNOWN_PENALTY = 10.0
 
 
 class PieceEncoder(dict):
@@ -47,37 +49,37 @@ class PieceEncoder(dict):
             self._automaton.add_word(piece, (len(piece), self._model.get_score(i), i))
         self._automaton.make_automaton()
         self._characters = {p for p in self._pieces.values() if len(p) == 1}
-        self._unknown = min(map(self._model.get_score, self._pieces)) - UNKNOWN_PENALTY
         runs_on = any(MARK in p.lstrip(MARK) for p in self._pieces.values())
         self._words = re.compile("(?s).+" if runs_on else f"{MARK}*[^{MARK}]+|{MARK}+")
 
     def __missing__(self, word: str) -> bytes:
-        size = len(word)
-        best, back = [0.0] + [-np.inf] * size, [(1, 0.0, -1)] * (size + 1)
-        # A character that is no piece stands alone, at a price, once its place is settled.
-        strange = [i for i, c in enumerate(word) if c not in self._characters]
+        if self._characters.issuperset(word):
+            found = self._segment(word)
+        else:
+            runs = ((known, "".join(run)) for known, run in groupby(word, self._characters.__contains__))
+            found = b"".join(self._segment(run) if known else self._spell(run) for known, run in runs)
+        self[word] = found
+        return found
+
+    def _segment(self, word: str) -> bytes:
+        """The best pieces of a word whose characters are all pieces, so that one ends at every position."""
+        best, back = [0.0], []
         for last, found in self._automaton.iter(word):
-            while strange and strange[0] < last:
-                self._stand_alone(strange.pop(0), best, back)
             total = best[last + 1 - found[0]] + found[1]
-            if total > best[last + 1]:
-                best[last + 1], back[last + 1] = total, found
-        for i in strange:
-            self._stand_alone(i, best, back)
-        ids, end = [], size
+            if last == len(back):
+                best.append(total)
+                back.append(found)
+            elif total > best[-1]:
+                best[-1], back[-1] = total, found
+        ids, end = [], len(word)
         while end:
-            length, _, piece = back[end]
+            length, _, piece = back[end - 1]
+            ids.append(piece)
             end -= length
-            if piece >= 0:
-                ids.append(piece)
-            else:
-                ids += [self._bytes.get(b, self._unknown_id) for b in reversed(word[end].encode())]
-        self[word] = packed = array("I", ids[::-1]).tobytes()
-        return packed
+        return array("I", ids[::-1]).tobytes()
 
-    def _stand_alone(self, i: int, best: list[float], back: list[tuple[int, float, int]]) -> None:
-        if (total := best[i] + self._unknown) > best[i + 1]:
-            best[i + 1], back[i + 1] = total, (1, 0.0, -1)
+    def _spell(self, strange: str) -> bytes:
+        return array("I", [self._bytes.get(b, self._unknown_id) for b in strange.encode()]).tobytes()
 
     def ids(self, text: str) -> bytes:
         if len(self) > self._remember:
@@ -89,6 +91,12 @@ class PieceEncoder(dict):
         return b"".join(map(self._spelled.__getitem__, array("I", ids))).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model: str) -> PieceEncoder:
+    """One encoder, with the words it remembers, for all tasks of a Python worker."""
+    return PieceEncoder(model)
+
+
 def _with_column(rows: DataFrame, read: Column, name: str, kind: DataType, make: Callable[[], Callable[[list], pa.Array]]) -> DataFrame:
     """Add a column made from ``read`` in Python, a few hundred rows at a time so that long texts do not add up."""
     rows = rows.drop(name)
@@ -111,7 +119,7 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """
 
     def make() -> Callable[[list], pa.Array]:
-        encoder = PieceEncoder(model)
+        encoder = encoder_of(model)
 
         def ids(texts: list[bytes]) -> pa.Array:
             found = [encoder.ids(t.decode("utf-8", "replace")) for t in texts]
@@ -127,7 +135,7 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids; null ids give an empty text."""
 
     def make() -> Callable[[list], pa.Array]:
-        encoder = PieceEncoder(model)
+        encoder = encoder_of(model)
         return lambda rows: pa.array([encoder.text(array("I", i or []).tobytes()) for i in rows], pa.string())
 
     return _with_column(encoded, F.col(ids), "decoded", StringType(), make)
