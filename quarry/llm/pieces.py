@@ -20,6 +20,7 @@ from itertools import groupby
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
@@ -43,7 +44,7 @@ class PieceEncoder(dict):
         self._unknown_id = self._model.unk_id()
         values = {i: b for b, i in self._bytes.items()}
         spell = lambda i: bytes([values[i]]) if i in values else self._pieces.get(i, " ⁇ ").replace(MARK, " ").encode()
-        self._spelled = [spell(i) for i in ids]
+        self._spelled = pa.array([spell(i) for i in ids], pa.binary())
         self._automaton = ahocorasick.Automaton()
         for i, piece in self._pieces.items():
             self._automaton.add_word(piece, (len(piece), self._model.get_score(i), i))
@@ -86,9 +87,10 @@ class PieceEncoder(dict):
             self.clear()
         return b"".join(map(self.__getitem__, self._words.findall(self._model.normalize(text))))
 
-    def text(self, ids: bytes) -> str:
-        """The text that ids stand for, without the space that encoding puts in front."""
-        return b"".join(map(self._spelled.__getitem__, array("I", ids))).decode("utf-8", "replace")[1:]
+    def texts(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of ids stand for, without the space that encoding puts in front."""
+        spelled = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self._spelled.take(ids.flatten()))
+        return pa.array([(t or b"").decode("utf-8", "replace")[1:] for t in pc.binary_join(spelled, b"").to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -97,7 +99,7 @@ def encoder_of(model: str) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def _with_column(rows: DataFrame, read: Column, name: str, kind: DataType, make: Callable[[], Callable[[list], pa.Array]]) -> DataFrame:
+def _with_column(rows: DataFrame, read: Column, name: str, kind: DataType, make: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
     """Add a column made from ``read`` in Python, a few hundred rows at a time so that long texts do not add up."""
     rows = rows.drop(name)
     schema = StructType([*rows.schema.fields, StructField(name, kind)])
@@ -107,7 +109,7 @@ def _with_column(rows: DataFrame, read: Column, name: str, kind: DataType, make:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 *kept, source = batch.slice(at, 256).columns
-                yield pa.RecordBatch.from_arrays([*kept, of(source.to_pylist())], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*kept, of(source)], names=schema.names)
 
     return rows.withColumn("_read", read).mapInArrow(run, schema)
 
@@ -118,11 +120,11 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     ``model`` is the path of a SentencePiece model file that executors can open.
     """
 
-    def make() -> Callable[[list], pa.Array]:
+    def make() -> Callable[[pa.Array], pa.Array]:
         encoder = encoder_of(model)
 
-        def ids(texts: list[bytes]) -> pa.Array:
-            found = [encoder.ids(t.decode("utf-8", "replace")) for t in texts]
+        def ids(texts: pa.Array) -> pa.Array:
+            found = [encoder.ids(t.decode("utf-8", "replace")) for t in texts.to_pylist()]
             ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
 
@@ -134,8 +136,4 @@ def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
 def decode(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids; null ids give an empty text."""
 
-    def make() -> Callable[[list], pa.Array]:
-        encoder = encoder_of(model)
-        return lambda rows: pa.array([encoder.text(array("I", i or []).tobytes()) for i in rows], pa.string())
-
-    return _with_column(encoded, F.col(ids), "decoded", StringType(), make)
+    return _with_column(encoded, F.col(ids).cast("array<int>"), "decoded", StringType(), lambda: encoder_of(model).texts)

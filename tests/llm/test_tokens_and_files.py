@@ -134,9 +134,13 @@ def test_piece_encoding_is_optimal_and_reversible(spark):
         ids = np.frombuffer(encoder[word], "<i4").tolist()
         assert sum(scores[encoder._pieces[i]] for i in ids) == best_score(word, scores)
     texts = ["the  garden\n x ", "日本 😀\x01", "", None, "a" * 30_000, " lead"]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, ids int")
+    # More rows than are encoded at a time.
+    texts += [f"the garden {i}" for i in range(600)]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, ids int").coalesce(1)
     back = pieces.decode(pieces.encode(docs, model), model).orderBy("doc_id").collect()
     assert [r["decoded"] for r in back] == [t or "" for t in texts]
+    odd = spark.sql("SELECT explode(array(array(), cast(null AS array<int>))) AS ids")
+    assert [r["decoded"] for r in pieces.decode(odd, model).collect()] == ["", ""]
 
 
 def test_tokenizer_folder_is_a_setting():
