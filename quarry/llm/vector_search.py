@@ -214,19 +214,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
         return (point % leaf.map(chunks)).astype("int32")
 
     wanted = asked.groupBy("query").agg(F.first("vector").alias("vector"))
-    # The sample's own nearest are candidates already; what is further off than all of them need not be sent on.
     pairs = "query bigint, point bigint, score double"
-    known = materialize(wanted.mapInPandas(lambda batches: (_best(sample, b, k + 1) for b in batches if len(b)), pairs), "vector-known")
-    wanted = wanted.join(known.groupBy("query").agg((F.min("score") - 1e-9).alias("least")), "query")
-    wanted = wanted.select("query", "vector", "least", F.explode(route("vector")).alias("at"))
-    wanted = wanted.select("query", "vector", "least", "at.*")
+    wanted = materialize(wanted.select("query", "vector", F.posexplode(route("vector")).alias("n", "at")).select("query", "vector", "n", "at.*"), "vector-routes")
     stored = filed.select("point", "vector", "leaf", chunk("leaf", "point").alias("chunk"))
 
     def search(stored: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         return _best(stored, wanted, k + 1) if len(stored) and len(wanted) else pd.DataFrame({"query": [], "point": [], "score": []})
 
-    scored = stored.groupBy("leaf", "chunk").cogroup(wanted.groupBy("leaf", "chunk")).applyInPandas(search, pairs)
-    scored = scored.unionByName(known).groupBy("query", "point").agg(F.max("score").alias("score"))
+    def scores(wanted: DataFrame) -> DataFrame:
+        return stored.groupBy("leaf", "chunk").cogroup(wanted.groupBy("leaf", "chunk")).applyInPandas(search, pairs)
+
+    # What is further off than enough hits of the first visit need not be sent on.
+    known = materialize(scores(wanted.where("n = 0").withColumn("least", F.lit(-2.0))), "vector-known")
+    bound = known.groupBy("query").agg(F.when(F.count("*") > k, F.min("score") - 1e-9).otherwise(-2.0).alias("least"))
+    others = wanted.where("n > 0").join(bound, "query", "left").fillna(-2.0, ["least"])
+    scored = scores(others).unionByName(known).groupBy("query", "point").agg(F.max("score").alias("score"))
     # Back from points to rows: every id of a point shares its score.
     each = scored.join(filed.select("point", "ids"), "point").select("query", F.explode("ids").alias("point"), "score")
     near = _top(each, k + 1).groupBy("query").agg(F.collect_list(F.struct((-F.col("score")).alias("away"), F.col("point").alias("id"))).alias("near"))

@@ -95,6 +95,23 @@ def test_secrets(spark):
     assert secret_scan.judge(found.limit(0), secret_scan.settled_labels(found.limit(0))).count() == 0
 
 
+def test_neighbours_come_from_visited_leaves_only(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(3000, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+
+    def recall():
+        found = {(r["query_id"], r["vec_id"]) for r in vector_search.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0).collect()}
+        near = {q: np.argsort(-vector_search.cosine(x, np.broadcast_to(x[q], x.shape)))[1:6] for q in range(0, 3000, 50)}
+        return sum((q, v) in found for q, best in near.items() for v in best.tolist()) / (5 * len(near))
+
+    # The tree is fitted on a tenth of the table.
+    monkeypatch.setattr(vector_search, "SAMPLE_VALUES", 300 * 8)
+    monkeypatch.setattr(vector_search, "LEAF_SIZE", 200)
+    assert recall() >= 0.93
+    monkeypatch.setattr(vector_search, "_calibrate", lambda *_: 1)
+    assert recall() < 0.9
+
+
 def test_neighbours_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     x = np.round(rng.normal(size=(900, 8)), 2)
