@@ -22,6 +22,7 @@ from quarry.llm.statistics import let, words_of
 LEAST_LENGTH = 16
 DICTIONARY_WORDS = 500
 MOST_LABELS = 20_000
+KEY_CHARACTERS = "A-Za-z0-9+/_-"
 FEATURES = ("size", "changes", "digits", "capitals", "variety", "dictionary", "named", "test_path")
 
 # Words that credentials are assigned to or announced by.
@@ -33,13 +34,16 @@ KEY_FORMS = r"^(?:AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za
 
 
 def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """``doc_id, word_no, value, before, path`` for every key-like word, words counted from 0.
+    """``doc_id, word_no, value, before, path`` for every key-like run in a word, words counted from 0.
 
-    ``value`` is the word's last run of at least 16 letters, digits and
-    ``+/_-``, without quotes or a name it is assigned to; ``before`` is what
-    stands in front of it, two words back.  Null and empty texts have none.
+    ``value`` is a run of at least 16 letters, digits and ``+/_-``; a word may
+    hold several.  ``before`` is what stands in front of it: the two words
+    before, and its own word from the last run on.  That run is part of it only
+    as the name that the value is assigned to.  Null and empty texts have none.
     """
-    run = f"([A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}={{0,2}})[^A-Za-z0-9+/_=-]*$"
+    run = f"[{KEY_CHARACTERS}]{{{LEAST_LENGTH},}}+"
+    # Each match starts where the last one ended, so a long rest without a run is read once.
+    each = F.lit(f"(?s)\\G(.*?)({run}={{0,2}}(?![{KEY_CHARACTERS}]))")
 
     def look(words: Column) -> Column:
         near = lambda i, back: F.when(i >= back, F.get(words, F.greatest(i - back, F.lit(0)))).otherwise("")
@@ -53,10 +57,14 @@ def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path:
         F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"),
         F.inline(let(words_of(F.coalesce(F.col(text).cast("string"), F.lit(""))), look)),
     )
-    value = F.regexp_extract("word", run, 1)
-    return rows.withColumn("value", value).select(
-        "doc_id", "word_no", "value", F.concat_ws(" ", "before", F.expr("left(word, greatest(instr(word, value) - 1, 0))")).alias("before"), "path"
-    )
+    rows = rows.withColumns({"gaps": F.regexp_extract_all("word", each, F.lit(1)), "values": F.regexp_extract_all("word", each, F.lit(2))})
+
+    def own(value: Column, i: Column) -> Column:
+        gap = F.get("gaps", i)
+        name = F.when((i > 0) & gap.rlike("^[\"']*[=:]*[\"']*$"), F.get("values", F.greatest(i - 1, F.lit(0)))).otherwise("")
+        return F.struct(value.alias("value"), F.concat_ws(" ", "before", F.concat(name, gap)).alias("before"))
+
+    return rows.select("doc_id", "word_no", "path", F.inline(F.transform("values", own))).select("doc_id", "word_no", "value", "before", "path")
 
 
 def dictionary(docs: DataFrame, text: str = "text", most: int = DICTIONARY_WORDS) -> list[str]:

@@ -95,6 +95,19 @@ def test_secrets(spark):
     assert secret_scan.judge(found.limit(0), secret_scan.settled_labels(found.limit(0))).count() == 0
 
 
+def test_secrets_inside_words(spark):
+    # Invented keys.
+    a, b = "AKIA" + "QX7Z" * 4, "ghp_" + "a1B2c3" * 6
+    texts = [f'{{"id":"{a}","region":"eu"}}', f"https://bob:{b}@github.com/o/r.git", f"?token={b}&user=bob", f"a={a};b={b}", f"aws_secret_access_key={b}", f"{a},{a}=="]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    found = sorted((r["doc_id"], r["before"].strip(), r["value"]) for r in secret_scan.findings(docs).collect())
+    name = "aws_secret_access_key"
+    assert found == sorted([
+        (0, '{"id":"', a), (1, "https://bob:", b), (2, "?token=", b), (3, "a=", a), (3, ";b=", b),
+        (4, "", name), (4, f"{name}=", b), (5, "", a), (5, ",", f"{a}=="),
+    ])
+
+
 def test_neighbours_come_from_visited_leaves_only(spark, monkeypatch):
     x = np.random.default_rng(4).normal(size=(3000, 8))
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
