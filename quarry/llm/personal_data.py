@@ -43,6 +43,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _GROUP = re.compile(r"[0-9]+")
 _LOOSE_PHONE = re.compile(r"(?<![0-9.])(?:\+?[0-9]{1,3}[ .-])?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z0-9-]{1,63}){1,4}", re.I)
+_SPELLED_AT = re.compile(r"[\[(] ?at", re.I)
 _IPV6 = re.compile(r"(?<![0-9A-Za-z:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9A-Za-z:])", re.I)
 
 # First digits of the large card networks' numbers.
@@ -99,7 +100,7 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    if "(at" in text or "[at" in text or "(AT" in text or "[AT" in text:
+    if _SPELLED_AT.search(text):
         yield from (("email", *m.span()) for m in _SPELLED.finditer(text))
     if not _DIGIT.search(text):
         return

@@ -152,6 +152,12 @@ def test_personal_data_beyond_the_exact_patterns(spark):
     assert cleaned[40] == "cards [CARD] [CARD] end" and cleaned[1] == "mail [EMAIL] or call [PHONE]" and cleaned[41] is None
 
 
+@pytest.mark.parametrize("address", ["bob ( at ) example ( dot ) org", "bob [ at ] example.org", "bob (At) example.org", "bob(at)example.org"])
+def test_spelled_addresses_are_found_in_every_spelling(address):
+    # Invented addresses.
+    assert [(s.kind, s.start, s.end) for s in personal_data.possible_spans(f"write: {address}")] == [("email", 7, 7 + len(address))]
+
+
 def test_repeated_lines(spark):
     long = prose(11, 60)
     near = long.rsplit(" ", 1)[0] + " harbour"
