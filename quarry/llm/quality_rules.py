@@ -4,7 +4,8 @@ Each document's statistics are transformed into a short vector.  For every
 language and source the centre and scatter of these vectors are estimated by
 minimum covariance determinant: concentration steps keep the three quarters of
 the documents that lie closest and estimate again from them alone, so junk does
-not shape the idea of normal.  Documents whose Mahalanobis distance from their
+not shape the idea of normal.  The estimate of a small group is drawn towards
+that of its language, the more the fewer documents it has.  Documents whose Mahalanobis distance from their
 group's centre is beyond a cutoff are rejected.
 """
 
@@ -18,15 +19,15 @@ from pyspark.sql import functions as F
 from quarry.llm.shared import materialize
 from quarry.llm.statistics import text_statistics
 
-# Each statistic and the least standard deviation that counts for it.  Most
-# texts have no symbols or repeats at all; without a least value the first one
-# would be infinitely far off.
+# Each statistic and a deviation too small to matter.  Most texts have no symbols
+# or repeats at all; without a least value the first one would be infinitely far
+# off.  Where documents differ more, half their spread is the least instead.
 VECTOR = {
     "word_length": (lambda: F.log(F.col("word_chars") / F.greatest("n_words", F.lit(1)) + 0.1), 0.12),
-    "symbols": (lambda: F.log1p(20 * F.col("n_symbols") / F.greatest("n_words", F.lit(1))), 0.3),
-    "repeated_lines": (lambda: F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.25),
-    "repeated_words": (lambda: F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)), 0.12),
-    "echoed_words": (lambda: F.col("n_echo_words") / F.greatest("n_words", F.lit(1)), 0.12),
+    "symbols": (lambda: F.log1p(20 * F.col("n_symbols") / F.greatest("n_words", F.lit(1))), 0.1),
+    "repeated_lines": (lambda: F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.08),
+    "repeated_words": (lambda: F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)), 0.05),
+    "echoed_words": (lambda: F.col("n_echo_words") / F.greatest("n_words", F.lit(1)), 0.05),
 }
 CORE = 0.75
 # Chi-square with five degrees of freedom: what the scatter of the closest
@@ -35,8 +36,8 @@ CONSISTENCY = 1.41
 # Squared distance; a normal document is further out once in 10,000 cases or so.
 CUTOFF = 25.0
 STEPS = 3
-# Smaller groups are judged by all small groups together.
-LEAST_GROUP = 100
+# How many documents the language's estimate counts as in that of a group.
+LANGUAGE_WEIGHT = 20
 
 
 def failed_limits() -> Column:
@@ -65,25 +66,40 @@ def _factor(groups: DataFrame) -> DataFrame:
     return groups.select("_group", *keep)
 
 
-def _estimate(core: DataFrame, consistency: float) -> DataFrame:
-    names, least = list(VECTOR), [s for _, s in VECTOR.values()]
+def _least(normal: DataFrame) -> list[float]:
+    """The least deviation of each statistic: half the spread of normal documents within their languages."""
+    spread = normal.groupBy("_lang").agg(F.count("*").alias("n"), *[F.var_pop(a).alias(a) for a in VECTOR])
+    found = spread.agg(*[F.sqrt(F.sum(F.col(a) * F.col("n")) / F.sum("n")).alias(a) for a in VECTOR]).first()
+    return [max(least, (found[a] or 0.0) / 2) for a, (_, least) in VECTOR.items()]
+
+
+def _shrunk(groups: DataFrame, least: list[float]) -> DataFrame:
+    """Factors of the groups' means and covariances, each averaged with those of the group's language."""
+    cells = [f"_m{i}" for i in range(len(VECTOR))] + [f"_c{i}{j}" for i in range(len(VECTOR)) for j in range(i + 1)]
+    languages = groups.where("_group = _lang").select("_lang", *[F.col(c).alias(f"{c}_lang") for c in cells])
+    own = F.col("_n") / (F.col("_n") + LANGUAGE_WEIGHT)
+    mixed = {c: own * F.col(c) + (1 - own) * F.col(f"{c}_lang") for c in cells}
+    for i, value in enumerate(least):
+        mixed[f"_c{i}{i}"] = mixed[f"_c{i}{i}"] + value**2
+    return materialize(_factor(groups.join(languages, "_lang").withColumns(mixed)), "quality-groups")
+
+
+def _estimate(core: DataFrame, least: list[float]) -> DataFrame:
+    names = list(VECTOR)
     means = [F.avg(a).alias(f"_m{i}") for i, a in enumerate(names)]
-    covariance = [
-        (F.covar_pop(a, names[j]) * consistency + (least[i] ** 2 if i == j else 0.0)).alias(f"_c{i}{j}")
-        for i, a in enumerate(names) for j in range(i + 1)
-    ]
-    return materialize(_factor(core.groupBy("_group").agg(*means, *covariance)), "quality-groups")
+    covariance = [(F.covar_pop(a, names[j]) * CONSISTENCY).alias(f"_c{i}{j}") for i, a in enumerate(names) for j in range(i + 1)]
+    return _shrunk(core.groupBy("_group", "_lang").agg(F.count("*").alias("_n"), *means, *covariance), least)
 
 
-def _start(rows: DataFrame) -> DataFrame:
+def _start(rows: DataFrame, least: list[float]) -> DataFrame:
     """Medians, and half the middle spread as deviations."""
     middle = [F.percentile_approx(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"_q{i}") for i, a in enumerate(VECTOR)]
-    found = rows.groupBy("_group").agg(*middle)
-    spread = lambda i: F.pow((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.35, 2)
+    found = rows.groupBy("_group", "_lang").agg(F.count("*").alias("_n"), *middle)
     columns = {f"_m{i}": F.col(f"_q{i}")[1] for i in range(len(VECTOR))}
-    for i, (_, least) in enumerate(VECTOR.values()):
-        columns |= {f"_c{i}{j}": spread(i) + least**2 if i == j else F.lit(0.0) for j in range(i + 1)}
-    return materialize(_factor(found.withColumns(columns)), "quality-groups")
+    for i in range(len(VECTOR)):
+        spread = F.pow((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.35, 2)
+        columns |= {f"_c{i}{j}": spread if i == j else F.lit(0.0) for j in range(i + 1)}
+    return _shrunk(found.withColumns(columns), least)
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -95,20 +111,20 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     the estimates.  Other columns are ignored.
     """
     wanted = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source"))
-    group = F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")
-    counted = text_statistics(wanted, "text").withColumn("_group", group).drop("text", "lang", "source")
+    keys = {"_lang": F.xxhash64(F.col("lang").isNull(), "lang"), "_group": F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source")}
+    counted = text_statistics(wanted, "text").withColumns(keys).drop("text", "lang", "source")
     counted = materialize(counted, "quality-statistics").withColumn("base_failed", failed_limits())
-    sizes = counted.where("NOT base_failed").groupBy("_group").count().where(F.col("count") >= LEAST_GROUP)
-    large = materialize(sizes.select("_group", F.lit(True).alias("_large")), "quality-large")
-    rows = counted.join(large, "_group", "left").withColumn("_group", F.when(F.col("_large"), F.col("_group")).otherwise(0)).drop("_large")
-    rows = rows.withColumns({a: value() for a, (value, _) in VECTOR.items()})
+    rows = counted.withColumns({a: value() for a, (value, _) in VECTOR.items()})
 
-    normal = rows.where("NOT base_failed").select("_group", *VECTOR)
-    groups = _start(normal)
+    normal = rows.where("NOT base_failed").select("_lang", "_group", *VECTOR)
+    least = _least(normal)
+    # Every document counts for its group and for its language.
+    normal = normal.withColumn("_group", F.explode(F.array("_group", "_lang")))
+    groups = _start(normal, least)
     for _ in range(STEPS):
         away = _distance(normal, groups)
         edge = materialize(away.groupBy("_group").agg(F.percentile_approx("_distance", CORE, 1000).alias("_edge")), "quality-edges")
-        groups = _estimate(away.join(edge, "_group").where("_distance <= _edge"), CONSISTENCY)
+        groups = _estimate(away.join(edge, "_group").where("_distance <= _edge"), least)
     judged = _distance(rows, groups)
     # A group without any normal document has no estimate; all its documents failed already.
     within = F.coalesce(F.col("_distance") <= CUTOFF, F.lit(False))

@@ -103,6 +103,23 @@ def test_statistics_and_rules(spark):
     assert quality_rules.keep_good(frame(spark, normal).limit(0)).count() == 0
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    # Made-up documents: a language of long words in small sources, beside many of another.
+    rows = [(i, prose(i, 80), "en", f"site {i % 9}") for i in range(450)]
+    rows += [(1000 + i, " ".join(random.Random(i).choices([3 * w for w in WORDS], k=80)), "th", f"site {i % 9}") for i in range(45)]
+    kept = {r["doc_id"] for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).where("kept").collect()}
+    assert kept == {r[0] for r in rows}
+
+
+def test_one_extreme_statistic_is_enough(spark):
+    # Made-up pages; the last one repeats menu lines in changing order.
+    menu, rng = [f"{a} {b}" for a, b in zip(WORDS, WORDS[3:])], random.Random(6)
+    texts = [prose(i, 80) for i in range(200)] + ["\n".join(rng.choices(menu, k=220))]
+    judged = {r["doc_id"]: r for r in quality_rules.judge(frame(spark, texts)).collect()}
+    assert not judged[200]["base_failed"] and not judged[200]["kept"]
+    assert sum(r["kept"] for r in judged.values()) == 200
+
+
 def test_boosted_trees_learn_and_tolerate_missing_kinds():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(4000, 7))
