@@ -41,9 +41,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each document's tokens lie in sequences of 2048."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048, with_ids=False)
-    return packing.best_fit(pieces, capacity=2048)
+    """Training sequences of up to 2048 token ids, and the documents in each."""
+    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048)
+    return packing.sequences(packing.best_fit(pieces, capacity=2048))
 
 
 STAGES = [

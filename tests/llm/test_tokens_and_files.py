@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import archive, packing, pieces, secret_scan, vector_search
 from quarry.llm.queries import tokenizer_file
 from quarry.llm.tokens import WordEncoder
@@ -175,3 +176,12 @@ def test_piece_encoding_is_optimal_and_reversible(spark):
 
 def test_tokenizer_folder_is_a_setting():
     assert tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
+
+
+def test_pipeline_ends_in_training_sequences(spark):
+    docs = spark.createDataFrame([(i, "word " * n) for i, n in enumerate((3, 900, 2500))], "doc_id bigint, text string")
+    found = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    want = [t for r in docs.collect() for t in [*plain.encode(r["text"], add_special_tokens=False).ids, 0]]
+    assert sorted(t for r in found for t in r["ids"]) == sorted(want)
+    assert max(len(r["ids"]) for r in found) <= 2048 and {d for r in found for d in r["doc_ids"]} == {0, 1, 2}
