@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import archive, lines, packing, personal_data, pieces, quality_model, quality_rules, secret_scan, simhash, vector_search
+from quarry.llm import archive, centroids, lines, packing, personal_data, pieces, quality_model, quality_rules, secret_scan, simhash, vector_search, whitening
 from quarry.llm.shared import materialize
 from quarry.sources.tables import read_table
 
@@ -91,3 +91,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), words=3, max_distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, with the fit's figures."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return whitening.whiten(vectors, components=4, scale=256).drop("embedding")
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and distance of every embedding after five moves of 40 centroids."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return centroids.cluster(vectors, width=64, clusters=40, rounds=5, seed=2, scale=256).drop("embedding")
