@@ -20,7 +20,7 @@ pattern only for lines that start like a request but fail there;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Whole-line request pattern; (?s) lets "any text" and "anything" span any
@@ -191,23 +191,22 @@ def distinct_lines(lines: DataFrame, *cols: str) -> DataFrame:
     )
 
 
-def parsed_requests(lines: DataFrame, *, with_time: bool = False) -> DataFrame:
-    """Parsed requests, one per distinct (log_file, line_no) whose line matches.
+def parsed_requests(lines: DataFrame, *, with_time: bool = False, tally: Observation | None = None) -> DataFrame:
+    """Parsed requests, one per distinct (log_file, line_no) whose first-received line matches.
 
     Columns: log_file, line_no, ip, url, status, bytes, and with ``with_time``
     also ``event_time`` (UTC; null when the stamp does not read as a time).
-    The regex runs before the shuffle, so only parsed fields travel.
+    ``tally`` counts ``lines`` and ``dropped`` ones in the same pass.
+
+    The regex runs before the shuffle, and each field is picked by an aggregate
+    of its own, so only those that the caller goes on to use travel.
     """
-    parsed = requests_only(lines, "line", ("log_file", "line_no", "received_at"))
-    carry = ["ip", "url", "status", "bytes"] + (["event_time"] if with_time else [])
-    flat = parsed.select(
-        "log_file",
-        "line_no",
-        "received_at",
-        "ip",
-        "url",
-        "status",
-        "bytes",
-        *([stamp_time(F.col("stamp")).alias("event_time")] if with_time else []),
-    )
-    return distinct_lines(flat, *carry).drop("received_at")
+    parsed = with_request(lines.select("log_file", "line_no", "received_at", "line"), "line", "r")
+    flat = parsed.select("log_file", "line_no", "received_at", F.col("r").isNotNull().alias("ok"), "r.*")
+    fields = ["ip", "url", "status", "bytes"]
+    if with_time:
+        flat, fields = flat.withColumn("event_time", stamp_time("stamp")), [*fields, "event_time"]
+    firsts = flat.groupBy("log_file", "line_no").agg(*[F.min_by(c, "received_at").alias(c) for c in ("ok", *fields)])
+    if tally is not None:
+        firsts = firsts.observe(tally, F.count("*").alias("lines"), F.count_if(~F.col("ok")).alias("dropped"))
+    return firsts.where("ok").drop("ok")

@@ -8,7 +8,7 @@ table order), nulls lowest.  Station names group exactly as stored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.latest import latest_per_key
@@ -324,3 +324,31 @@ def diurnal_no2_profile(current: DataFrame) -> DataFrame:
     return current.groupBy("station_name", hod.alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("NO2").alias("no2_mean")
     )
+
+
+def no2_monthly_mean_revisions(readings: DataFrame) -> DataFrame:
+    """Every station's monthly NO2 mean as it stood after each load.
+
+    A row counts from its own load until a later load sends its reading again:
+    it is added to its station and month at the one and withdrawn at the other.
+    Running totals of these changes give every load's state without a copy of
+    the table for each.  The driver holds the numbers of the loads.
+    """
+    versions = latest_per_key(readings.where(F.col(KEY).isNotNull()), [KEY, "batch_no"], ["loaded_at"])
+    replaced = F.lead("batch_no").over(Window.partitionBy(KEY).orderBy("batch_no"))
+    rows = versions.select("station_name", month_start("Date").alias("month"), "NO2", "batch_no", replaced.alias("until"))
+    change = lambda sign, load: F.struct(F.col(load).alias("load"), F.lit(sign).alias("sign"))
+    changes = rows.select("station_name", "month", "NO2", F.inline(F.array(change(1, "batch_no"), change(-1, "until")))).where("load IS NOT NULL")
+    totals = {"readings": F.sum("sign"), "measured": F.sum(F.when(F.col("NO2").isNotNull(), F.col("sign"))), "total": F.sum(F.col("sign") * F.col("NO2"))}
+    per_load = changes.groupBy("station_name", "month", "load").agg(*[c.alias(name) for name, c in totals.items()])
+    ordered = Window.partitionBy("station_name", "month").orderBy("load")
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    states = per_load.select(
+        "station_name", "month", "load", F.lead("load").over(ordered).alias("next_load"), *[F.sum(name).over(upto).alias(name) for name in totals]
+    )
+    loads = sorted(r[0] for r in readings.where(F.col(KEY).isNotNull()).select("batch_no").distinct().collect())
+    valid = F.filter(F.lit(loads).cast("array<int>"), lambda b: (b >= F.col("load")) & (F.col("next_load").isNull() | (b < F.col("next_load"))))
+    return states.where("readings > 0").select(
+        F.explode(valid).alias("batch_no"), "station_name", "month", "readings",
+        F.when(F.col("measured") > 0, F.col("total") / F.col("measured")).alias("no2_mean"),
+    )

@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from quarry.functions.logline import (
     REFERRER_PATTERN,
+    REQUEST_PATTERN,
     distinct_lines,
     first_bracket,
     is_request,
     method,
     parsed_requests,
     stamp_time,
+    with_request,
 )
-from quarry.functions.timeparts import utc_hour
+from quarry.functions.timeparts import utc_date, utc_hour
 from quarry.operators.graph import pagerank
 from quarry.operators.sketches import heavy_hitters
-from quarry.operators.windows import sessions
+from quarry.operators.windows import next_events, sessions
 
 
 def requests(lines: DataFrame, *, with_time: bool = False) -> DataFrame:
@@ -237,3 +239,41 @@ def url_transition_rank(lines: DataFrame, site: str = "https://www.shop.example"
     """PageRank of the site's URLs over referrer links."""
     ranks = pagerank(transition_edges(lines, site), damping=damping)
     return ranks.select(F.col("node").alias("url"), "rank")
+
+
+def page_flows(reqs_with_time: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """How often clients go from one URL to the next within ``gap_seconds``, and how many do."""
+    timed = reqs_with_time.where(F.col("event_time").isNotNull())
+    steps = next_events(timed, ["ip"], "event_time", ["log_file", "line_no"], "url", within_seconds=gap_seconds, name="to_url")
+    per_client = steps.groupBy(F.col("url").alias("from_url"), "to_url", "ip").agg(F.count("*").alias("n"))
+    return per_client.groupBy("from_url", "to_url").agg(F.sum("n").alias("steps"), F.count("*").alias("clients"))
+
+
+def client_retention(reqs_with_time: DataFrame) -> DataFrame:
+    """Clients by the day they were first seen and the days after it on which they came back.
+
+    A client's days are combined first, so what is gathered for each client is
+    at most one entry a day.
+    """
+    days = reqs_with_time.where(F.col("event_time").isNotNull()).select("ip", utc_date("event_time").alias("day")).distinct()
+    seen = days.groupBy("ip").agg(F.min("day").alias("first_day"), F.collect_list("day").alias("days"))
+    back = seen.select("first_day", F.explode("days").alias("day"))
+    return back.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count("*").alias("clients"))
+
+
+def missing_page_sources(lines: DataFrame) -> DataFrame:
+    """Requests and clients per missing URL (status 404) and the page that linked to it.
+
+    The referrer is null when the line has none, or an empty one or '-'.
+    """
+    parsed = with_request(lines.select("log_file", "line_no", "received_at", "line"), "line", "r")
+    missing = F.col("r.status") == 404
+    rest = F.when(missing, F.regexp_extract("line", REQUEST_PATTERN, 8))
+    flat = parsed.select(
+        "log_file", "line_no", "received_at", F.when(missing, F.col("r.url")).alias("url"), F.when(missing, F.col("r.ip")).alias("ip"),
+        F.regexp_extract(rest, r'\A "([^"]*)"', 1).alias("referrer"),
+    )
+    found = distinct_lines(flat, "url", "ip", "referrer").where("url IS NOT NULL")
+    named = found.withColumn("referrer", F.when(~F.col("referrer").isin("", "-"), F.col("referrer")))
+    per_client = named.groupBy("url", "referrer", "ip").agg(F.count("*").alias("n"))
+    return per_client.groupBy("url", "referrer").agg(F.sum("n").alias("requests"), F.count("*").alias("clients"))

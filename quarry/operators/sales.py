@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.latest import latest_per_key
 from quarry.functions.money import REVENUE_TYPE, revenue, total_revenue, total_units
+from quarry.operators.ordering import in_order
 
 BOOK_COLUMNS = ("book_id", "title", "author_id", "genre", "publish_date")
 AUTHOR_COLUMNS = ("author_id", "author_name")
@@ -290,3 +291,44 @@ def top_authors_by_year(sales: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("year", "rank", "author_id", "total_quantity", "total_sales")
     )
+
+
+def revenue_concentration(sales: DataFrame) -> DataFrame:
+    """Books by revenue with their running total and its share of all revenue."""
+    books = sales_by_book(sales).where("total_sales IS NOT NULL").select("book_id", "total_sales")
+    ranked = in_order(books, [F.col("total_sales").desc(), F.col("book_id").asc()], ["total_sales"])
+    total = F.lit(sales.agg(total_revenue()).first()[0]).cast("double")
+    share = F.when(total != 0, F.col("running_total_sales").cast("double") / total)
+    return ranked.select(
+        "book_id", F.col("position").cast("bigint").alias("position"), "total_sales",
+        F.col("running_total_sales").cast("decimal(38,2)").alias("running_sales"), share.alias("running_share"),
+    )
+
+
+def usual_values(rows: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """One row per ``key`` with the non-null value that most of its rows have, column by column.
+
+    Ties go to the smallest value; a column without any value is null.  Rows are
+    counted per value before they are brought together by key, so a best seller
+    is no burden.
+    """
+    only = lambda i: F.struct(F.lit(i).alias("_i"), *[(F.col(c) if c == columns[i] else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in columns])
+    values = rows.select(key, F.inline(F.array(*[only(i) for i in range(len(columns))])))
+    counts = values.groupBy(key, "_i", *columns).agg(F.count("*").alias("_n"))
+    best = lambda i, c: F.min(F.when((F.col("_i") == i) & F.col(c).isNotNull(), F.struct((-F.col("_n")).alias("n"), F.col(c).alias("v"))))["v"]
+    return counts.groupBy(key).agg(*[best(i, c).alias(c) for i, c in enumerate(columns)])
+
+
+def star_schema(sales: DataFrame) -> dict[str, DataFrame]:
+    """Sales, and books and authors with one row per id."""
+    return {
+        "books": usual_values(sales, "book_id", BOOK_COLUMNS[1:]),
+        "authors": usual_values(sales.where("author_id IS NOT NULL"), "author_id", AUTHOR_COLUMNS[1:]),
+        "sales": sales_fact(sales),
+    }
+
+
+def star_join(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every sale with its book's and author's attributes."""
+    joined = tables["sales"].join(tables["books"], "book_id", "left").join(tables["authors"], "author_id", "left")
+    return joined.select("sale_id", "book_id", "title", "author_id", "author_name", "genre", "publish_date", "sale_date", "quantity", "price")

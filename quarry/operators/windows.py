@@ -160,3 +160,24 @@ def sessions(
         F.timestamp_micros(F.coalesce(start, F.col("__local_start"))),
     )
     return out.drop("__t", "__c", "__is_start", "__local_start", "__first_start", "__first")
+
+
+def next_events(
+    df: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str], carry: str, *, within_seconds: int, name: str = "next"
+) -> DataFrame:
+    """Rows whose key has a next event at most ``within_seconds`` later, with that event's ``carry`` as ``name``.
+
+    Events of a key are ordered by time, then by the columns ``order``.  Time is
+    cut into chunks of that length, so a next event lies in the same chunk or is
+    the first of the following one; only those firsts are copied over, and no
+    task holds more of a key than one chunk.
+    """
+    span = within_seconds * MICROS_PER_SECOND
+    kept = list(dict.fromkeys([*keys, time_col, *order, carry]))
+    base = df.select(*kept).withColumn("__t", F.unix_micros(time_col)).withColumn("__c", F.floor(F.col("__t") / span)).withColumn("__own", F.lit(True))
+    event = F.struct("__t", *order, *[c for c in kept if c not in order])
+    firsts = base.groupBy(*_keys(keys), "__c").agg(F.min(event).alias("__e"))
+    context = firsts.select(*[F.col(f"__e.{c}").alias(c) for c in (*kept, "__t")], (F.col("__c") - 1).alias("__c"), F.lit(False).alias("__own"))
+    w = Window.partitionBy(*_keys(keys), "__c").orderBy("__t", *order)
+    following = base.unionByName(context).withColumn(name, F.lead(carry).over(w)).withColumn("__gap", F.lead("__t").over(w) - F.col("__t"))
+    return following.where(F.col("__own") & (F.col("__gap") <= span)).select(*kept, name)

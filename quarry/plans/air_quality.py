@@ -19,19 +19,21 @@ def readings_table(spark: SparkSession, root: str) -> KeyedTable:
 def load_batches(spark: SparkSession, rows: DataFrame, table: KeyedTable, batch_col: str = "batch_no") -> list[str]:
     """Upsert ``rows`` one ``batch_col`` value at a time, in ascending order.
 
-    Batches already published are skipped, so a rerun after a stop resumes
-    where it left off; replaying one would change nothing anyway.
+    All of them are merged again on a rerun, which changes nothing for rows that
+    had arrived before.
     """
     return table.upsert_batches(rows, batch_col)
 
 
-def load_csv_batches(spark: SparkSession, csv_folder: str, table: KeyedTable) -> list[str]:
+def load_csv_batches(spark: SparkSession, csv_folder: str, table: KeyedTable, multi_line: bool = True) -> list[str]:
     """Upsert each ``*.csv`` file of ``csv_folder`` as one batch (ids named after the files).
 
     One read of the folder with the declared schema and header check; each
-    file's rows are then published as their own batch, in name order.
+    file's rows are then published as their own batch, in name order.  Names may
+    hold line breaks; without ``multi_line`` they may not, and large files are
+    read by several tasks.
     """
-    rows = read_csv_folder(spark, csv_folder, AIR_READINGS, file_name_column="file")
+    rows = read_csv_folder(spark, csv_folder, AIR_READINGS, file_name_column="file", multi_line=multi_line)
     return table.upsert_batches(rows, "file", keep_batch_col=False)
 
 
@@ -58,14 +60,14 @@ def reports(readings: DataFrame) -> DataFrame:
     return avg_no2.unionByName(max_o3).unionByName(counts)
 
 
-def air_quality_job(spark: SparkSession, csv_folder: str, work_dir: str) -> DataFrame:
+def air_quality_job(spark: SparkSession, csv_folder: str, work_dir: str, *, multi_line: bool = True) -> DataFrame:
     """Load CSV batches into the keyed table, export it to Parquet and report on the export.
 
     ``work_dir`` holds the keyed table (``keyed``) and the export
     (``export``, which must not exist yet).
     """
     table = readings_table(spark, f"{work_dir}/keyed")
-    load_csv_batches(spark, csv_folder, table)
+    load_csv_batches(spark, csv_folder, table, multi_line)
     export = f"{work_dir}/export"
     write_parquet(table.read(AIR_READINGS), export)
     return reports(spark.read.parquet(export))

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.logline import requests_only
+from quarry.functions.logline import parsed_requests, requests_only
 from quarry.operators import logs
 from quarry.sources.files import read_text_lines
 
@@ -40,3 +40,27 @@ def access_log_report_job(spark: SparkSession, log_path: str, out_path: str) ->
     finally:
         parsed.unpersist()
     return spark.read.parquet(out_path), rejected
+
+
+def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The collector's text files as log_file, line_no, received_at and line.
+
+    Each text line holds these four, separated by tabs, the time of receipt in
+    microseconds since 1970.
+    """
+    field = F.split("value", "\t", 4)
+    return spark.read.text(path, lineSep="\n").select(
+        field[0].alias("log_file"), field[1].cast("bigint").alias("line_no"),
+        F.timestamp_micros(field[2].cast("bigint")).alias("received_at"), field[3].alias("line"),
+    )
+
+
+def parse_access_log(spark: SparkSession, log_path: str, out_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the requests among the collector's lines to ``out_path``; return them and the counts.
+
+    The counts are ``lines``, each copy counted once, and those ``dropped`` because
+    they are no requests.  They are taken while the requests are written.
+    """
+    tally = Observation("lines")
+    parsed_requests(read_shipped_lines(spark, log_path), tally=tally).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path), tally.get

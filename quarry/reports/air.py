@@ -297,3 +297,22 @@ FROM cur GROUP BY 1, 2"""
 def station_diurnal_no2_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean NO2 per station and UTC hour of day over current readings."""
     return air.diurnal_no2_profile(current(spark, folder))
+
+
+NO2_MONTHLY_MEAN_REVISIONS_SQL = """
+WITH loads AS (SELECT DISTINCT batch_no AS b FROM air_readings WHERE reading_id IS NOT NULL),
+state AS (
+  SELECT b, r.* FROM loads JOIN air_readings r ON r.batch_no <= b WHERE reading_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY b, reading_id
+    ORDER BY batch_no DESC, loaded_at DESC NULLS LAST, station_name DESC NULLS LAST, "Date" DESC NULLS LAST,
+             measured_at DESC NULLS LAST, "NO2" DESC NULLS LAST, "O3" DESC NULLS LAST,
+             "PM10" DESC NULLS LAST, "SO2" DESC NULLS LAST, "CO" DESC NULLS LAST) = 1)
+SELECT b AS batch_no, station_name, CAST(date_trunc('month', "Date") AS DATE) AS month, count(*) AS readings, avg("NO2") AS no2_mean
+FROM state GROUP BY ALL
+"""
+
+
+def no2_monthly_mean_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's monthly NO2 mean after every load."""
+    return air.no2_monthly_mean_revisions(readings(spark, folder))

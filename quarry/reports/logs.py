@@ -269,3 +269,75 @@ def log_url_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
 def log_url_transition_rank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of the site's URLs over same-site referrer links."""
     return logs.url_transition_rank(lines(spark, folder))
+
+
+_TIMED = f"""timed AS (SELECT *, {STAMP_TIME_SQL.format(s='stamp')} AS t FROM req)"""
+
+LOG_PAGE_FLOWS_SQL = _with_requests(
+    f""", {_TIMED},
+steps AS (
+  SELECT ip, url, t, lead(url) OVER w AS to_url, lead(t) OVER w AS later FROM timed WHERE t IS NOT NULL
+  WINDOW w AS (PARTITION BY ip ORDER BY t, log_file, line_no))
+SELECT url AS from_url, to_url, count(*) AS steps, count(DISTINCT ip) AS clients
+FROM steps WHERE later - t <= INTERVAL 30 MINUTE GROUP BY ALL"""
+)
+
+
+def log_page_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps that clients take from one URL to the next within half an hour."""
+    return logs.page_flows(requests(spark, folder, with_time=True))
+
+
+LOG_CLIENT_RETENTION_SQL = _with_requests(
+    f""", {_TIMED},
+days AS (SELECT DISTINCT ip, CAST(t AT TIME ZONE 'UTC' AS DATE) AS day FROM timed WHERE t IS NOT NULL),
+clients AS (SELECT ip, min(day) AS first_day FROM days GROUP BY ip)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS clients
+FROM days JOIN clients USING (ip) GROUP BY ALL"""
+)
+
+
+def log_client_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the clients first seen on a day come back on each later day."""
+    return logs.client_retention(requests(spark, folder, with_time=True))
+
+
+LOG_MISSING_PAGE_SOURCES_SQL = f"""
+WITH {PARSED_REQUESTS_SQL},
+missing AS (
+  SELECT url, ip, nullif(nullif(regexp_extract(regexp_extract(line, '{REQUEST_PATTERN}', 8), '^ "([^"]*)"', 1), ''), '-') AS referrer
+  FROM req JOIN firsts USING (log_file, line_no) WHERE status = 404)
+SELECT url, referrer, count(*) AS requests, count(DISTINCT ip) AS clients FROM missing GROUP BY ALL
+"""
+
+
+def log_missing_page_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that link to missing ones."""
+    return logs.missing_page_sources(lines(spark, folder))
+
+
+# Every request of the archive in DuckDB, whatever its method and user.
+_ENTRY = (
+    r'(\S+) \S+ (\S+) \[([^\]"]*)\] "([^\s"]+) ([^\s"]+)(?: ([^\s"]+))?" (\d{3}) (\d+|-)(?: "[^"]*" "[^"]*")?'
+)
+_ENDING = r' "([^"]*)" "([^"]*)"$'
+
+
+def _entry(group: int) -> str:
+    return f"regexp_extract(line, '{_ENTRY}', {group})"
+
+
+def _ending(group: int) -> str:
+    """Referrer or agent, which only follow a size."""
+    return f"""CASE WHEN regexp_matches(line, '" \\d{{3}} (\\d+|-){_ENDING}') THEN regexp_extract(line, '{_ENDING}', {group}) END"""
+
+
+ACCESS_LOG_ARCHIVE_SQL = f"""
+WITH firsts AS (SELECT log_file, line_no, arg_min(line, received_at) AS line FROM access_lines GROUP BY ALL),
+timed AS (SELECT *, {STAMP_TIME_SQL.format(s=_entry(3))} AS requested_at FROM firsts WHERE regexp_full_match(line, '{_ENTRY}'))
+SELECT log_file, line_no, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day, requested_at, {_entry(1)} AS client, {_entry(2)} AS user,
+  {_entry(4)} AS method, {_entry(5)} AS url, nullif({_entry(6)}, '') AS protocol, CAST({_entry(7)} AS INTEGER) AS status,
+  CASE WHEN {_entry(8)} = '-' THEN 0 ELSE TRY_CAST({_entry(8)} AS BIGINT) END AS bytes,
+  {_ending(1)} AS referrer, {_ending(2)} AS agent
+FROM timed WHERE requested_at IS NOT NULL
+"""

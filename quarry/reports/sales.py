@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import sales as S
 from quarry.plans.loads import sales_incremental_merge as merge_loads
 from quarry.plans.loads import write_quarantine
+from quarry.plans.star_schema import sales_star_schema_job as publish_and_join
 from quarry.sources.tables import new_work_dir, read_table
 
 
@@ -269,3 +270,38 @@ WHERE rank <= 5
 def sales_top_authors_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """The five authors with the most revenue in each year of sale."""
     return S.top_authors_by_year(book_sales(spark, folder))
+
+
+BOOK_REVENUE_CONCENTRATION_SQL = f"""
+WITH books AS (SELECT book_id, {_REV} AS total_sales FROM book_sales GROUP BY book_id HAVING total_sales IS NOT NULL),
+ranked AS (
+  SELECT book_id, row_number() OVER w AS position, total_sales, CAST(sum(total_sales) OVER w AS DECIMAL(38,2)) AS running_sales
+  FROM books WINDOW w AS (ORDER BY total_sales DESC, book_id ROWS UNBOUNDED PRECEDING))
+SELECT *, CAST(running_sales AS DOUBLE) / nullif(CAST((SELECT sum(total_sales) FROM books) AS DOUBLE), 0) AS running_share FROM ranked
+"""
+
+
+def book_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Books by revenue with their running share of the total."""
+    return S.revenue_concentration(book_sales(spark, folder))
+
+
+def _usual(key: str, column: str) -> str:
+    return f"""(SELECT {key}, {column} FROM (SELECT {key}, {column}, count(*) AS n FROM book_sales WHERE {column} IS NOT NULL GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY n DESC, {column}) = 1)"""
+
+
+SALES_STAR_SCHEMA_JOB_SQL = f"""
+SELECT s.sale_id, s.book_id, t.title, a.author_id, n.author_name, g.genre, p.publish_date, s.sale_date, s.quantity, s.price
+FROM book_sales s
+LEFT JOIN {_usual("book_id", "title")} t ON t.book_id = s.book_id
+LEFT JOIN {_usual("book_id", "author_id")} a ON a.book_id = s.book_id
+LEFT JOIN {_usual("book_id", "genre")} g ON g.book_id = s.book_id
+LEFT JOIN {_usual("book_id", "publish_date")} p ON p.book_id = s.book_id
+LEFT JOIN {_usual("author_id", "author_name")} n ON n.author_id = a.author_id
+"""
+
+
+def sales_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with the usual attributes of its book and author, joined from the published tables."""
+    return publish_and_join(book_sales(spark, folder), new_work_dir(spark, "star-schema"))

@@ -2,11 +2,11 @@
 
 import pytest
 
-from quarry.reports import air, logs, sales, sensors
+from quarry.reports import air, logs, measurements, sales, sensors
 from tests.compare import diff, duck
 
-MODULES = (air, logs, sales, sensors)
-HELPERS = {"CURRENT_READINGS_SQL", "PARSED_REQUESTS_SQL", "STAMP_TIME_SQL", "SUMMARY_SELECT_SQL", "DEDUP_SQL"}
+MODULES = (air, logs, measurements, sales, sensors)
+HELPERS = {"CURRENT_READINGS_SQL", "PARSED_REQUESTS_SQL", "STAMP_TIME_SQL", "SUMMARY_SELECT_SQL", "DEDUP_SQL", "ACCESS_LOG_ARCHIVE_SQL"}
 CASES = [
     (m, name[:-4].lower())
     for m in MODULES
