@@ -17,8 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from quarry.llm.shared import materialize, utf8
 from quarry.llm.tokens import WordEncoder
@@ -126,6 +130,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), utf8(text).alias("data")).mapInPandas(cut, schema)
 
 
+def _count_lengths(capacity: int):
+    """Add each row's task as ``_part`` and its rank among the task's rows of the same length as ``_here``."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            length = pc.fill_null(batch.column("length"), 0).to_numpy(zero_copy_only=False)
+            length = np.where((length > 0) & (length <= capacity), length, 0)
+            here = seen[length] + pd.Series(length).groupby(length).cumcount().to_numpy()
+            seen += np.bincount(length, minlength=capacity + 1)
+            columns = [*batch.columns, pa.array(np.full(len(length), part), pa.int32()), pa.array(here, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "_part", "_here"])
+
+    return number
+
+
 def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and ``offset``.
 
@@ -133,10 +153,9 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     null or not between 1 and ``capacity`` get nulls.  Equal rows are placed
     apart.  Columns of these names in the input are replaced, all others kept.
     """
-    numbered = materialize(
-        pieces.drop("sequence_id", "offset").withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
-        "packing",
-    )
+    rows = pieces.drop("sequence_id", "offset").withColumn("length", F.col("length").cast("bigint"))
+    schema = StructType([*rows.schema.fields, StructField("_part", IntegerType()), StructField("_here", LongType())])
+    numbered = materialize(rows.mapInArrow(_count_lengths(capacity), schema), "packing")
     fits = numbered.where(F.col("length").between(1, capacity))
     # A piece's rank within its length: pieces in earlier partitions, then earlier rows.
     counts = materialize(fits.groupBy("length", "_part").agg(F.count("*").alias("_n")), "packing-lengths")
@@ -155,11 +174,9 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         along, within = np.divmod(rank - first_rank, each)
         return pd.DataFrame({"sequence_id": sequence + along, "offset": offset + within * length})
 
-    here = Window.partitionBy("length", "_part").orderBy("_row")
-    ranked = fits.withColumn("_here", F.row_number().over(here) - 1).join(before, ["length", "_part"])
-    placed = ranked.withColumn("_at", place("length", F.col("_before") + F.col("_here")))
+    placed = fits.join(before, ["length", "_part"]).withColumn("_at", place("length", F.col("_before") + F.col("_here")))
     rest = numbered.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False)))
-    columns = [c for c in numbered.columns if c not in ("_part", "_row")]
+    columns = [c for c in numbered.columns if c not in ("_part", "_here")]
     return placed.select(*columns, "_at.sequence_id", "_at.offset").unionByName(
         rest.select(*columns, F.lit(None).cast("bigint").alias("sequence_id"), F.lit(None).cast("bigint").alias("offset"))
     )

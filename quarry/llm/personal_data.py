@@ -4,11 +4,12 @@ Four kinds are looked for: ``email``, ``ip``, ``card`` and ``phone``.  What an
 exact pattern finds and validates is always reported.  Looser patterns propose
 further spans that the exact ones miss or drop: card numbers written one after
 another, phone numbers without a plus sign or run into other digits, spelled-out
-addresses, IPv6.
+addresses, IPv6.  They leave alone what reads as figures: rows and columns of
+numbers, dates, years, thousands and amounts with a unit.
 
 Three labelers vote on every span, exact ones included: its form (checksum,
 ranges, digits), a gazetteer (card issuers, calling codes, top-level domains)
-and its context (cue words, other personal data close by).  Expectation
+and its context (cue words or other personal data close by, or neither).  Expectation
 maximisation estimates how reliable each labeler is for each kind from the
 votes alone, and a logistic span classifier is trained on the resulting
 probabilities.  Both work on counts of vote and feature patterns over all
@@ -42,6 +43,13 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _GROUP = re.compile(r"[0-9]+")
 _LOOSE_PHONE = re.compile(r"(?<![0-9.])(?:\+?[0-9]{1,3}[ .-])?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])")
+# Another number next to a phone number makes both cells of a row.
+_CELL_BEFORE = re.compile(r"[0-9][,;|/\t ]{1,2}\Z")
+_CELL_AFTER = re.compile(r"[,;|/\t ]{0,2}[0-9]")
+_UNIT_BEFORE = re.compile(r"(?:[$€£¥#]|\b(?:eur|usd|gbp|chf|nr|no|art|id)\.?) ?\Z", re.I)
+_UNIT_AFTER = re.compile(r" ?(?:[$€£¥%°]|(?:eur|usd|gbp|chf|[kmcµ]?m|km/h|[kmµ]?g|[kmµn]?s|m?l|[kmgt]?b|[kmg]?w|k?hz|v|h|min)\b)", re.I)
+_YEAR = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")
+_THOUSANDS = re.compile(r"[0-9]{1,3}(?:([ .])[0-9]{3})(?:\1[0-9]{3})*\Z")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(] ?at ?[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]) ?[A-Za-z0-9-]{1,63}){1,4}", re.I)
 _SPELLED_AT = re.compile(r"[\[(] ?at", re.I)
 _IPV6 = re.compile(r"(?<![0-9A-Za-z:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9A-Za-z:])", re.I)
@@ -107,18 +115,46 @@ def _loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
     if ":" in text:
         yield from (("ip", *m.span()) for m in _IPV6.finditer(text))
     for run in _DIGITS.finditer(text):
-        if run.end() - run.start() < 13:
-            continue
-        groups = [m.span() for m in _GROUP.finditer(text, *run.span())]
-        for i, (start, _) in enumerate(groups):
-            size = 0
-            for a, end in groups[i:]:
-                size += end - a
-                if size > 19:
-                    break
-                if size >= 13:
-                    yield "card", start, end
-    yield from (("phone", *m.span()) for m in _LOOSE_PHONE.finditer(text))
+        if run.end() - run.start() >= 13:
+            yield from (("card", *span) for span in _cards_in_a_row([m.span() for m in _GROUP.finditer(text, *run.span())], text))
+    yield from (("phone", *m.span()) for m in _LOOSE_PHONE.finditer(text) if not _is_figure(text, *m.span()))
+
+
+def _cards_in_a_row(groups: list[tuple[int, int]], text: str) -> list[tuple[int, int]]:
+    """Valid card numbers among digit groups that follow each other; none if more than a group for each is left over.
+
+    Numbers in a table also add up to valid ones now and then, but leave most of their row over.
+    """
+    found, left, i = [], 0, 0
+    while i < len(groups):
+        digits, end = "", i
+        while end < len(groups) and len(digits) < 13:
+            digits += text[slice(*groups[end])]
+            end += 1
+        while end < len(groups) and len(digits) + groups[end][1] - groups[end][0] <= 19 and not luhn(digits):
+            digits += text[slice(*groups[end])]
+            end += 1
+        # Cards are written in one piece or in groups of four or more digits, the last apart.
+        grouped = all(b - a >= 4 for a, b in groups[i : end - 1])
+        if grouped and 13 <= len(digits) <= 19 and luhn(digits) and _ISSUERS.match(digits):
+            found.append((groups[i][0], groups[end - 1][1]))
+            i = end
+        else:
+            left += 1
+            i += 1
+    return found if left <= len(found) else []
+
+
+def _is_figure(text: str, start: int, end: int) -> bool:
+    """Whether digits without a plus sign read as cells, years, thousands or an amount rather than a phone number."""
+    part, before = text[start:end], text[max(0, start - NEAR) : start]
+    if _CUES["phone"].search(before):
+        return False
+    line = before.rpartition("\n")[2] + text[end : end + NEAR].partition("\n")[0]
+    alone = "(" not in part and not any(map(str.isalpha, line))
+    beside = _CELL_BEFORE.search(before) or _CELL_AFTER.match(text, end)
+    unit = _UNIT_BEFORE.search(before) or _UNIT_AFTER.match(text, end)
+    return bool(alone or beside or unit or _YEAR.search(part) or _THOUSANDS.match(part))
 
 
 @dataclass(frozen=True)
@@ -145,7 +181,7 @@ def _votes(kind: str, text: str, start: int, end: int, near: bool) -> tuple[int,
     else:
         form, known = int("@" in part or "(" in part or "[" in part), int(bool(_DOMAINS.search(part)))
     cue = _CUES[kind].search(text, max(0, start - NEAR), start)
-    return form, known, 1 if cue or near else -1
+    return form, known, int(bool(cue or near))
 
 
 def _side(character: str) -> str:

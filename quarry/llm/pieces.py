@@ -27,6 +27,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from sentencepiece import SentencePieceProcessor
 
 from quarry.llm.shared import utf8
+from quarry.llm.tokens import LONGEST_KEPT
 
 MARK = "▁"
 
@@ -59,7 +60,8 @@ class PieceEncoder(dict):
         else:
             runs = ((known, "".join(run)) for known, run in groupby(word, self._characters.__contains__))
             found = b"".join(self._segment(run) if known else self._spell(run) for known, run in runs)
-        self[word] = found
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
         return found
 
     def _segment(self, word: str) -> bytes:

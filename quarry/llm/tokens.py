@@ -13,6 +13,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A space inside or at the end of a longer run of white space.
 _INNER_SPACE = re.compile(r"\s (?!\S)")
 
+# A text without spaces is one long word; only words of up to so many characters are remembered.
+LONGEST_KEPT = 40
+
 
 def _bytes_by_character() -> dict[str, int]:
     """The characters that stand for bytes in byte-level vocabularies.
@@ -34,7 +37,7 @@ class WordEncoder(dict):
     space, where that does not hold, are encoded whole.  A special token
     spelled out in a text gets its own id, as in the tokenizer itself.  Ids
     are kept as 32-bit integers, little-endian like the machines Spark runs
-    on.  ``remember`` bounds the words held in memory.
+    on.  ``remember`` bounds the words held in memory, all of them short.
     """
 
     def __init__(self, path: str, remember: int = 400_000):
@@ -49,7 +52,9 @@ class WordEncoder(dict):
         self._remember = remember
 
     def __missing__(self, word: str) -> bytes:
-        found = self[word] = array("I", self._encoding.encode_ordinary(f" {word}")).tobytes()
+        found = array("I", self._encoding.encode_ordinary(f" {word}")).tobytes()
+        if len(word) <= LONGEST_KEPT:
+            self[word] = found
         return found
 
     def _whole(self, text: str) -> bytes:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -175,6 +176,35 @@ def test_spelled_addresses_are_found_in_every_spelling(address):
     assert [(s.kind, s.start, s.end) for s in personal_data.possible_spans(f"write: {address}")] == [("email", 7, 7 + len(address))]
 
 
+def test_figures_are_left_alone_and_personal_data_is_found(spark):
+    # Made-up tables, dates and prices; invented contact lines with test numbers.
+    rng = random.Random(1)
+    tables = [
+        "\n".join(" ".join(str(rng.randrange(10 ** rng.randrange(1, 8))) for _ in range(8)) for _ in range(200)),
+        "\n".join(" ".join(f"{rng.randrange(1000):03}" for _ in range(3)) for _ in range(200)),
+        "\n".join("\t".join(str(rng.randrange(10_000)) for _ in range(5)) for _ in range(200)),
+        "\n".join(f"on 2024-03-{i % 28 + 1:02} sold {i} for 12 300 4{i % 90 + 10} EUR, 12.300.000 in 2019 2020 2021" for i in range(200)),
+    ]
+    planted = {
+        "call (555) 010-0199 now": ["phone"], "phone: 555 010 0199": ["phone"], "cards 4111111111111111 4111111111111111 end": ["card", "card"],
+        "paid with 378282246310005 today": ["card"], "write bob (at) example (dot) org": ["email"], "host 2001:0db8:0000:0000:0000:ff00:0042:8329 up": ["ip"],
+    }
+    model = personal_data.fit(frame(spark, tables + list(planted) * 5 + ["card 4111111111111111, mail a@example.com, call +1 555 010 0199"] * 20))
+    for table in tables:
+        assert set(model.spans(table)) == set(personal_data.exact_spans(table))
+    assert {text: [kind for kind, _, _ in model.spans(text)] for text in planted} == planted
+    assert personal_data.find(frame(spark, ["a"]).limit(0), model).count() == 0
+
+
+def test_search_time_grows_with_the_text():
+    numbers = " ".join(str(n * 7919 % 1000) for n in range(250_000))
+    start = time.perf_counter()
+    personal_data.possible_spans(numbers[:100_000])
+    short = time.perf_counter() - start
+    personal_data.possible_spans(numbers)
+    assert time.perf_counter() - start < 40 * short + 1
+
+
 def test_repeated_lines(spark):
     long = prose(11, 60)
     near = long.rsplit(" ", 1)[0] + " harbour"
@@ -188,7 +218,67 @@ def test_repeated_lines(spark):
     assert lines.line_classes(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("step", [lines.line_classes, quality_rules.judge])
+def test_different_lines_stay_and_repeats_in_any_script_go(spark):
+    # Invented addresses, log entries and ids that begin alike, then repeated lines without ASCII spaces.
+    different = [
+        "https://shop.example/garden/chairs https://shop.example/garden/tables", "https://shop.example/kitchen/pans https://shop.example/kitchen/spoons",
+        "2024-03-01T10:00:00 service started on the first host", "2024-03-01T10:00:07 service started on the first host",
+        "transaction0001 reference0001 processed0001 completed0001 archived0001", "transaction0002 reference0002 processed0002 completed0002 archived0002",
+    ]
+    chinese = "今天天气很好我们一起去公园散步然后回家吃饭看书"
+    repeated = [chinese, chinese, "one\ttwo\tthree\tfour\tfive\tsix", "one\ttwo\tthree\tfour\tfive\tsix"]
+    docs = spark.createDataFrame(list(enumerate(different + repeated)), "doc_id bigint, text string")
+    left = [r["text"] for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert left == different + [chinese, "", repeated[2], ""]
+
+
+def test_line_classes_match_all_pairs(spark):
+    # Made-up sentences with copies in which more and more words are changed, some copied many times.
+    rng = random.Random(8)
+    texts = []
+    for i in range(25):
+        words = prose(i, 25).split()
+        for _ in range(14):
+            texts.append(" ".join(words))
+            words[rng.randrange(25)] = rng.choice(WORDS)
+    texts += texts[:1] * 40 + [f"{'ab ' * 40_000}{i}" for i in range(2)]
+    found = {r["doc_id"]: r for r in lines.line_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+
+    def runs(text):
+        return {text[i : i + 5] for i in range(len(text) - 4)}
+
+    sets = [runs(t) for t in texts[:350]]
+    pairs = [(i, j) for i, j in combinations(range(350), 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    group = union(pairs, range(350))
+    group |= {350 + i: group[0] for i in range(40)} | {390: 390, 391: 391}
+    together = {}
+    for i, r in found.items():
+        together.setdefault(r["class_id"], set()).add(i)
+    want = {}
+    for i, g in group.items():
+        want.setdefault(g, set()).add(i)
+    assert sorted(map(sorted, together.values())) == sorted(map(sorted, want.values()))
+    assert {i for i, r in found.items() if r["kept"]} == {min(g) for g in want.values()}
+
+
+def test_sketches_only_rule_out_lines_that_differ(spark):
+    rng = random.Random(9)
+    base = prose(1, 60).split()
+    pairs = []
+    for changed in range(60):
+        other = base[:]
+        for at in rng.sample(range(60), changed):
+            other[at] = rng.choice(WORDS)
+        pairs.append((" ".join(base), " ".join(other)))
+    a, b = (lines.parity_sketches([p[side] for p in pairs]) for side in (0, 1))
+    rows = [((int(n), list(map(int, x))), (int(m), list(map(int, y)))) for (n, x), (m, y) in zip(a.to_numpy(), b.to_numpy())]
+    sketch = "struct<size:int,bits:array<bigint>>"
+    possible = [r[0] for r in spark.createDataFrame(rows, f"p {sketch}, q {sketch}").coalesce(1).select(lines._may_be_similar("p", "q")).collect()]
+    similar = [lines.similarity(*p) >= 0.8 for p in pairs]
+    assert all(p for p, s in zip(possible, similar) if s) and sum(possible) < sum(similar) + 12
+
+
+@pytest.mark.parametrize("step", [quality_rules.judge])
 def test_native_operators_run_without_python(spark, step):
     plan = step(frame(spark, [prose(i) for i in range(3)]))._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
