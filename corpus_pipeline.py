@@ -2,6 +2,12 @@
 
 Every stage takes (spark, docs, folder) and returns a DataFrame that is written
 and read again before the next.  All but the last return the columns of docs.
+
+The first stage drops null and empty texts with everything else of fewer than
+20 words.  A document whose lines all repeat earlier ones is left empty, and of
+the empty ones the next stage keeps one.  Repeated rows stay repeated up to the
+last stage.  A null language or source is one like any other, and without any
+good document the result is empty.
 """
 
 from __future__ import annotations
