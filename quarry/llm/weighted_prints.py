@@ -73,10 +73,11 @@ def fingerprints(docs: DataFrame, keys: Sequence[str], text: str = "text", sampl
     """
     terms = weighted_terms(docs.select(*keys, text), text, "_bag").select(*keys, F.posexplode_outer("_bag").alias("_place", "_term"))
     terms = terms.select(*keys, F.coalesce("_place", F.lit(0)).alias("_place"), F.col("_term.term").alias("_hash"), F.ln("_term.weight").alias("_log"))
+    # Single precision keeps what is shuffled small and still tells values apart.
     # A text without terms has one row with nulls, whose hashes would count as numbers.
-    draws = [F.min(F.when(F.col("_log").isNotNull(), _draw(F.col("_hash"), F.col("_log"), i))).alias(f"_{i}") for i in range(samples)]
+    draws = [F.min(F.when(F.col("_log").isNotNull(), _draw(F.col("_hash"), F.col("_log"), i)).cast("float")).alias(f"_{i}") for i in range(samples)]
     drawn = terms.groupBy(*keys).agg(F.count_if(F.col("_place") == 0).alias("_rows"), *draws)
-    codes = F.array(*[F.xxhash64(F.coalesce(f"_{i}", F.lit(0.0))).bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(samples)])
+    codes = F.array(*[F.xxhash64(F.coalesce(f"_{i}", F.lit(0.0).cast("float"))).bitwiseAND(F.lit(0x7FFF)).cast("smallint") for i in range(samples)])
     return drawn.select(*keys, codes.alias("fingerprint"), F.explode(F.sequence(F.lit(1), "_rows")).alias("_copy")).drop("_copy")
 
 
