@@ -17,12 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from quarry.llm.shared import materialize, utf8
 from quarry.llm.tokens import WordEncoder
@@ -105,8 +102,9 @@ def plan_placements(counts: dict[int, int], capacity: int) -> np.ndarray:
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, doc_id: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut only what is over ``capacity``.
 
-    Returns ``doc_id, piece, start, length, ids_crc32`` and, ``with_ids``, the
-    piece's ``ids`` (array of int).  A cut document's first piece takes the odd
+    Returns ``doc_id, piece, start, length, ids_crc32``, the ``task`` that cut it
+    with its ``rank`` among that task's pieces of the same length and,
+    ``with_ids``, its ``ids`` (array of int).  A cut document's first piece takes the odd
     tokens, the others are full.  A null or empty text is its end token alone.
     ``ids_crc32`` is over the ids as unsigned little-endian 32-bit integers.
     ``tokenizer`` is a path that executors can open.
@@ -114,6 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
             for key, data in zip(batch["doc_id"].to_numpy(), batch["data"]):
@@ -122,45 +121,35 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total])):
                     part = ids[4 * a : 4 * b]
-                    rows.append((key, piece, a, b - a, zlib.crc32(part), *([np.frombuffer(part, "<i4")] if with_ids else [])))
+                    rows.append((key, piece, a, b - a, zlib.crc32(part), task, seen[b - a], *([np.frombuffer(part, "<i4")] if with_ids else [])))
+                    seen[b - a] += 1
             yield pd.DataFrame(rows, columns=names)
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, rank bigint" + ", ids array<int>" * with_ids
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids"][: 7 + with_ids]
     return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), utf8(text).alias("data")).mapInPandas(cut, schema)
 
 
-def _count_lengths(capacity: int):
-    """Add each row's task as ``_part`` and its rank among the task's rows of the same length as ``_here``."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            length = pc.fill_null(batch.column("length"), 0).to_numpy(zero_copy_only=False)
-            length = np.where((length > 0) & (length <= capacity), length, 0)
-            here = seen[length] + pd.Series(length).groupby(length).cumcount().to_numpy()
-            seen += np.bincount(length, minlength=capacity + 1)
-            columns = [*batch.columns, pa.array(np.full(len(length), part), pa.int32()), pa.array(here, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "_part", "_here"])
-
-    return number
-
-
 def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row with a ``length`` its ``sequence_id`` and ``offset``.
 
     Sequences hold at most ``capacity`` and have no gaps.  Rows whose length is
     null or not between 1 and ``capacity`` get nulls.  Equal rows are placed
-    apart.  Columns of these names in the input are replaced, all others kept.
+    apart.  Columns of these names in the input are replaced, all others kept,
+    but for ``task`` and ``rank``: with these, as ``token_pieces`` gives them,
+    pieces need no numbering of their own.
     """
-    rows = pieces.drop("sequence_id", "offset").withColumn("length", F.col("length").cast("bigint"))
-    schema = StructType([*rows.schema.fields, StructField("_part", IntegerType()), StructField("_here", LongType())])
-    numbered = materialize(rows.mapInArrow(_count_lengths(capacity), schema), "packing")
+    rows = pieces.drop("sequence_id", "offset")
+    if not {"task", "rank"} <= set(rows.columns):
+        marked = materialize(rows.withColumns({"task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}), "unnumbered")
+        here = Window.partitionBy("length", "task").orderBy("_row")
+        rows = marked.withColumn("rank", F.row_number().over(here).cast("bigint") - 1).drop("_row")
+    numbered = materialize(rows, "packing")
     fits = numbered.where(F.col("length").between(1, capacity))
     # A piece's rank within its length: pieces in earlier partitions, then earlier rows.
-    counts = materialize(fits.groupBy("length", "_part").agg(F.count("*").alias("_n")), "packing-lengths")
-    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("length", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    counts = materialize(fits.groupBy("length", "task").agg(F.count("*").alias("_n")), "packing-lengths")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("length", "task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     plan = plan_placements(histogram, capacity)
     keys = [(int(length) << 44) + int(rank) for length, rank in plan[:, :2]]
@@ -174,9 +163,9 @@ def best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         along, within = np.divmod(rank - first_rank, each)
         return pd.DataFrame({"sequence_id": sequence + along, "offset": offset + within * length})
 
-    placed = fits.join(before, ["length", "_part"]).withColumn("_at", place("length", F.col("_before") + F.col("_here")))
+    placed = fits.join(before, ["length", "task"]).withColumn("_at", place("length", F.col("_before") + F.col("rank")))
     rest = numbered.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False)))
-    columns = [c for c in numbered.columns if c not in ("_part", "_here")]
+    columns = [c for c in numbered.columns if c not in ("task", "rank")]
     return placed.select(*columns, "_at.sequence_id", "_at.offset").unionByName(
         rest.select(*columns, F.lit(None).cast("bigint").alias("sequence_id"), F.lit(None).cast("bigint").alias("offset"))
     )
