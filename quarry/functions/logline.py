@@ -163,6 +163,26 @@ def stamp_time(stamp) -> Column:
     return F.when(s.rlike(STAMP_PATTERN), F.try_to_timestamp(s, F.lit(STAMP_FORMAT)))
 
 
+# A request with a written time and a quoted referrer.  Groups: 1 client, 2 time,
+# 3 url, 4 referrer.
+REFERRED_PATTERN = (
+    rf'(?s)\A(\S+) - - \[({STAMP_PATTERN[2:-2].replace("(", "(?:")})\] "(?:GET|POST) (\S+) \S+" \d{{3}} (?:\d+|-) "([^"]*)".*\z'
+)
+
+
+def referred_request(line="line") -> Column:
+    """Struct of client, url, time (UTC) and referrer; its fields are null when the line has no such layout."""
+    # One pass rewrites the line into fields; the time holds one space, the referrer any number.
+    parts = F.split(F.regexp_replace(_line(line), REFERRED_PATTERN + r"|(?s)\A.*\z", "$1 $3 $2 $4"), " ", 5)
+
+    def fields(p: Column) -> Column:
+        time = F.when(p[0] != "", F.try_to_timestamp(F.concat_ws(" ", p[2], p[3]), F.lit(STAMP_FORMAT)))
+        known = lambda c: F.when(time.isNotNull(), c)
+        return F.struct(known(p[0]).alias("client"), known(p[1]).alias("url"), time.alias("time"), known(p[4]).alias("referrer"))
+
+    return F.transform(F.array(parts), fields)[0]
+
+
 def first_bracket(line="line") -> Column:
     """Text inside the first '[' ... ']' of a line, null when there is none."""
     ln = _line(line)

@@ -352,3 +352,48 @@ def no2_monthly_mean_revisions(readings: DataFrame) -> DataFrame:
         F.explode(valid).alias("batch_no"), "station_name", "month", "readings",
         F.when(F.col("measured") > 0, F.col("total") / F.col("measured")).alias("no2_mean"),
     )
+
+
+def station_pair_correlations(current: DataFrame) -> DataFrame:
+    """Hours in common and Pearson correlation of NO2 for every two stations that share an hour.
+
+    Readings are first reduced to one value per station and time, so a pair is
+    made once per shared time and combined before it is shuffled.
+    """
+    # Equal readings keep their exact value; a mean could round it.
+    value = F.when(F.min("NO2") == F.max("NO2"), F.min("NO2")).otherwise(F.avg("NO2"))
+    hourly = current.where(F.col("station_name").isNotNull() & F.col("NO2").isNotNull()).groupBy("measured_at", "station_name").agg(value.alias("value"))
+    first = hourly.select("measured_at", F.col("station_name").alias("station_a"), F.col("value").alias("a"))
+    second = hourly.select("measured_at", F.col("station_name").alias("station_b"), F.col("value").alias("b"))
+    pairs = first.join(second, "measured_at").where("station_a < station_b").groupBy("station_a", "station_b").agg(
+        F.count("*").alias("hours"), F.covar_pop("a", "b").alias("cov"), F.stddev_pop("a").alias("sd_a"), F.stddev_pop("b").alias("sd_b"),
+        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("vary"),
+    )
+    r = F.try_divide("cov", F.col("sd_a") * F.col("sd_b"))
+    # Rounding can push a perfect correlation just past one.
+    return pairs.select("station_a", "station_b", "hours", F.when(F.col("vary"), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)).alias("correlation"))
+
+
+def load_outcomes(readings: DataFrame, before: DataFrame) -> DataFrame:
+    """What became of the rows of each load: one row per ``batch_no`` of ``readings``.
+
+    ``before`` is the keyed table as earlier loads left it.  Rows without a
+    ``reading_id`` are rejected; of the others the latest per reading and load
+    counts and the rest are repeats.  A counting row is added, unchanged or
+    changed against the same reading's row of the latest earlier load.
+    """
+    received = readings.groupBy("batch_no").agg(F.count("*").alias("received"), F.count_if(F.col(KEY).isNull()).alias("rejected"))
+    versions = latest_per_key(readings.where(F.col(KEY).isNotNull()), [KEY, "batch_no"], ["loaded_at"])
+    content = F.struct("station_name", "Date", "measured_at", *MEASURES)
+    both = versions.select(KEY, "batch_no", content.alias("now"), F.lit(True).alias("new")).unionByName(
+        before.select(KEY, "batch_no", content.alias("now"), F.lit(False).alias("new"))
+    )
+    compared = both.withColumn("was", F.lag("now").over(Window.partitionBy(KEY).orderBy("batch_no"))).where("new")
+    counted = compared.groupBy("batch_no").agg(
+        F.count_if(F.col("was").isNull()).alias("added"),
+        F.count_if(F.col("was").isNotNull() & (F.col("now") != F.col("was"))).alias("changed"),
+        F.count_if(F.col("now") == F.col("was")).alias("unchanged"),
+    )
+    joined = received.join(counted, "batch_no", "left").fillna(0, ["added", "changed", "unchanged"])
+    repeated = F.col("received") - F.col("rejected") - F.col("added") - F.col("changed") - F.col("unchanged")
+    return joined.select("batch_no", "received", "rejected", repeated.alias("repeated"), "added", "changed", "unchanged")

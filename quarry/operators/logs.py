@@ -21,6 +21,7 @@ from quarry.functions.logline import (
     is_request,
     method,
     parsed_requests,
+    referred_request,
     stamp_time,
     with_request,
 )
@@ -199,10 +200,13 @@ def resent_lines(lines: DataFrame) -> DataFrame:
 
 def client_sessions(reqs_with_time: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per client: a new one starts after more than ``gap_seconds`` of inactivity."""
-    timed = reqs_with_time.where(F.col("event_time").isNotNull()).select("ip", "url", "event_time")
-    tagged = sessions(timed, ["ip"], "event_time", gap_seconds=gap_seconds, chunk_seconds=gap_seconds)
-    per_url = tagged.groupBy("ip", "session_start", "url").agg(
-        F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last")
+    timed = reqs_with_time.where(F.col("event_time").isNotNull())
+    # One row per client and second, so a busy client's hour stays small.
+    seconds = timed.groupBy("ip", "event_time").agg(F.count("*").alias("n"), F.collect_set("url").alias("urls"))
+    tagged = sessions(seconds, ["ip"], "event_time", gap_seconds=gap_seconds, chunk_seconds=gap_seconds)
+    each = tagged.select("ip", "session_start", "event_time", "n", F.posexplode("urls").alias("i", "url"))
+    per_url = each.groupBy("ip", "session_start", "url").agg(
+        F.sum(F.when(F.col("i") == 0, F.col("n")).otherwise(0)).alias("n"), F.max("event_time").alias("last")
     )
     return per_url.groupBy("ip", "session_start").agg(
         F.max("last").alias("session_end"),
@@ -277,3 +281,27 @@ def missing_page_sources(lines: DataFrame) -> DataFrame:
     named = found.withColumn("referrer", F.when(~F.col("referrer").isin("", "-"), F.col("referrer")))
     per_client = named.groupBy("url", "referrer", "ip").agg(F.count("*").alias("n"))
     return per_client.groupBy("url", "referrer").agg(F.sum("n").alias("requests"), F.count("*").alias("clients"))
+
+
+def visit_sources(lines: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Visits, clients and requests per referring host and first page of a visit.
+
+    A client's visit ends where its next request comes more than ``gap_seconds``
+    later.  The source is the host in the first request's referrer, null when
+    that is no address.
+    """
+    parsed = lines.select("log_file", "line_no", "received_at", referred_request("line").alias("r"))
+    flat = parsed.select("log_file", "line_no", "received_at", "r.client", "r.url", "r.time", "r.referrer")
+    found = distinct_lines(flat, "client", "url", "time", "referrer").where("time IS NOT NULL")
+    source = F.when(F.contains("referrer", F.lit("://")), F.lower(F.regexp_extract("referrer", "://([^/:?#]*)", 1)))
+    # One row per client and second: its first request and how many there were.
+    first = F.min(F.struct("log_file", "line_no", "url", source.alias("source"))).alias("first")
+    seconds = found.groupBy("client", "time").agg(first, F.count("*").alias("n"))
+    tagged = sessions(seconds, ["client"], "time", gap_seconds=gap_seconds, chunk_seconds=gap_seconds)
+    visits = tagged.groupBy("client", "session_start").agg(F.min_by("first", "time").alias("first"), F.sum("n").alias("n"))
+    per_client = visits.groupBy(F.col("first.source").alias("source"), F.col("first.url").alias("landing_url"), "client").agg(
+        F.count("*").alias("visits"), F.sum("n").alias("requests")
+    )
+    return per_client.groupBy("source", "landing_url").agg(
+        F.sum("visits").alias("visits"), F.count("*").alias("clients"), F.sum("requests").alias("requests")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import air
+from quarry.plans.load_audit import audited_load
 from quarry.plans.loads import readings_keyed_load as load_keyed
 from quarry.plans.loads import write_quarantine
 from quarry.sources.tables import new_work_dir, read_table
@@ -316,3 +317,49 @@ FROM state GROUP BY ALL
 def no2_monthly_mean_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's monthly NO2 mean after every load."""
     return air.no2_monthly_mean_revisions(readings(spark, folder))
+
+
+STATION_PAIR_CORRELATIONS_SQL = _with_current(
+    """, hourly AS (
+  SELECT measured_at, station_name, CASE WHEN min("NO2") = max("NO2") THEN min("NO2") ELSE avg("NO2") END AS v
+  FROM cur WHERE station_name IS NOT NULL AND "NO2" IS NOT NULL GROUP BY ALL)
+SELECT a.station_name AS station_a, b.station_name AS station_b, count(*) AS hours,
+       CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END AS correlation
+FROM hourly a JOIN hourly b ON a.measured_at = b.measured_at AND a.station_name < b.station_name GROUP BY ALL"""
+)
+
+
+def station_pair_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose NO2 rises and falls together, to fill gaps or spare a station."""
+    return air.station_pair_correlations(current(spark, folder))
+
+
+_SAME_READING = " AND ".join(
+    f'n."{c}" IS NOT DISTINCT FROM p."{c}"' for c in ("station_name", "Date", "measured_at", "NO2", "O3", "PM10", "SO2", "CO")
+)
+READINGS_LOAD_AUDIT_JOB_SQL = f"""
+WITH versions AS (
+  SELECT * FROM air_readings WHERE reading_id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY reading_id, batch_no
+    ORDER BY loaded_at DESC NULLS LAST, station_name DESC NULLS LAST, "Date" DESC NULLS LAST,
+             measured_at DESC NULLS LAST, "NO2" DESC NULLS LAST, "O3" DESC NULLS LAST,
+             "PM10" DESC NULLS LAST, "SO2" DESC NULLS LAST, "CO" DESC NULLS LAST) = 1),
+earlier AS (SELECT *, lag(batch_no) OVER (PARTITION BY reading_id ORDER BY batch_no) AS before FROM versions),
+outcome AS (
+  SELECT n.batch_no, count(*) FILTER (WHERE n.before IS NULL) AS added,
+         count(*) FILTER (WHERE n.before IS NOT NULL AND NOT ({_SAME_READING})) AS changed,
+         count(*) FILTER (WHERE n.before IS NOT NULL AND {_SAME_READING}) AS unchanged
+  FROM earlier n LEFT JOIN versions p ON p.reading_id = n.reading_id AND p.batch_no = n.before GROUP BY ALL),
+received AS (SELECT batch_no, count(*) AS received, count(*) - count(reading_id) AS rejected FROM air_readings GROUP BY ALL)
+SELECT batch_no, received, rejected,
+       received - rejected - coalesce(added + changed + unchanged, 0) AS repeated,
+       coalesce(added, 0) AS added, coalesce(changed, 0) AS changed, coalesce(unchanged, 0) AS unchanged,
+       CAST(sum(coalesce(added, 0)) OVER (ORDER BY batch_no) AS BIGINT) AS readings
+FROM received LEFT JOIN outcome USING (batch_no)
+"""
+
+
+def readings_load_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every row of every load into the keyed readings table."""
+    return audited_load(spark, readings(spark, folder), new_work_dir(spark, "audited-readings"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.functions.logline import REQUEST_PATTERN
+from quarry.functions.logline import REFERRED_PATTERN, REQUEST_PATTERN
 from quarry.operators import logs
 from quarry.plans.loads import write_quarantine
 from quarry.sources.tables import new_work_dir, read_table
@@ -341,3 +341,31 @@ SELECT log_file, line_no, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day,
   {_ending(1)} AS referrer, {_ending(2)} AS agent
 FROM timed WHERE requested_at IS NOT NULL
 """
+
+
+def _referred(group: int) -> str:
+    return f"regexp_extract(line, '{REFERRED_PATTERN}', {group})"
+
+
+LOG_VISIT_SOURCES_SQL = f"""
+WITH firsts AS (SELECT log_file, line_no, arg_min(line, received_at) AS line FROM visit_lines GROUP BY ALL),
+req AS (
+  SELECT log_file, line_no, {_referred(1)} AS client, try_strptime({_referred(2)}, '%d/%b/%Y:%H:%M:%S %z') AS t,
+         {_referred(3)} AS url, {_referred(4)} AS referrer
+  FROM firsts WHERE regexp_full_match(line, '{REFERRED_PATTERN}')),
+marked AS (
+  SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, true) AS starts FROM req WHERE t IS NOT NULL
+  WINDOW w AS (PARTITION BY client ORDER BY t, log_file, line_no)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY client ORDER BY t, log_file, line_no) AS visit FROM marked),
+visits AS (
+  SELECT client, visit, count(*) AS requests, first(url ORDER BY t, log_file, line_no) AS landing_url,
+         first(CASE WHEN contains(referrer, '://') THEN lower(regexp_extract(referrer, '://([^/:?#]*)', 1)) END ORDER BY t, log_file, line_no) AS source
+  FROM numbered GROUP BY ALL)
+SELECT source, landing_url, count(*) AS visits, count(DISTINCT client) AS clients, CAST(sum(requests) AS BIGINT) AS requests
+FROM visits GROUP BY ALL
+"""
+
+
+def log_visit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sites send visitors, where these land and how much they look at."""
+    return logs.visit_sources(read_table(spark, folder, "visit_lines"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("air_readings", "sensor_series", "access_lines", "book_sales")
+TABLES = ("air_readings", "sensor_series", "access_lines", "book_sales", "visit_lines", "audit_series")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
