@@ -30,7 +30,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.shared import materialize, utf8
+from quarry.llm.shared import materialize, utf8, with_scheme
 from quarry.sources.tables import new_work_dir
 
 BLOCK_LINES = 3000
@@ -126,6 +126,7 @@ def write_records(pages: DataFrame, root: str, min_repeat_bytes: int = 0, date:
     time; where no copy has an id, all are.  File names are unique to a task
     attempt, and only files of attempts that Spark accepted are ever listed.
     """
+    root = with_scheme(pages.sparkSession, root)
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), utf8("html").alias("payload"))
     keyed = rows.withColumns({"sha": F.sha1("payload"), "size": F.octet_length("payload")})
     repeats = keyed.where(F.col("size") >= min_repeat_bytes).groupBy("sha", "size").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
@@ -214,6 +215,7 @@ def build_index(places: DataFrame, root: str, block_lines: int = BLOCK_LINES) ->
     Ties are ordered by place, so one URL with any number of captures spreads
     over as many blocks and shards as it needs.
     """
+    root = with_scheme(places.sparkSession, root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, folder = FileSystem.from_uri(root)

@@ -15,10 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.shared import weighted_sample
 from quarry.llm.statistics import text_statistics
 
 FEATURES = ("log_words", "word_length", "words_per_line", "symbol_share", "repeated_lines", "repeated_words", "echoed_words")
-# Labelled documents that training uses at most, the first by a hash of their statistics.
+# Different labelled statistics that training uses at most, the first by a hash.
 MOST_LABELS = 50_000
 
 
@@ -57,16 +58,17 @@ class Trees:
         return 1 / (1 + np.exp(-total))
 
 
-def train(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.15, bins: int = 64, ridge: float = 5.0) -> Trees:
-    """Boost trees for labels 0 and 1 by second-order steps on the logistic loss."""
-    inner, share = 2**depth - 1, np.clip(y.mean(), 1e-3, 1 - 1e-3) if len(y) else 0.5
+def train(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, trees: int = 60, depth: int = 4, rate: float = 0.15, bins: int = 64, ridge: float = 5.0) -> Trees:
+    """Boost trees for labels 0 and 1 by second-order steps on the logistic loss; a row counts ``weight`` times."""
+    weight = np.ones(len(y)) if weight is None else weight
+    inner, share = 2**depth - 1, np.clip(np.average(y, weights=weight), 1e-3, 1 - 1e-3) if len(y) else 0.5
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in x.T] if len(y) else []
     binned = [np.searchsorted(e, column) for e, column in zip(edges, x.T)]
     start = float(np.log(share / (1 - share)))
     score, made = np.full(len(y), start), []
     for _ in range(trees if len(np.unique(y)) == 2 else 0):
         p = 1 / (1 + np.exp(-score))
-        slope, bend = y - p, p * (1 - p)
+        slope, bend = weight * (y - p), weight * p * (1 - p)
         # A node without a useful split sends every row left.
         feature, threshold = np.zeros(inner, np.int64), np.full(inner, np.inf)
         node = np.zeros(len(y), np.int64)
@@ -97,12 +99,13 @@ def train(x: np.ndarray, y: np.ndarray, trees: int = 60, depth: int = 4, rate: f
 def fit(labelled: DataFrame, most: int = MOST_LABELS) -> Trees:
     """Train on rows with features and a ``label`` of 0 or 1; other labels are left out.
 
-    At most ``most`` rows are used.  Without labels every score is one half,
+    At most ``most`` different rows are used, each weighted by how often it
+    occurs.  Without labels every score is one half,
     with labels of one kind only every score is near that kind.
     """
     rows = labelled.where(F.col("label").isin(0, 1)).select(*FEATURES, F.col("label").cast("int").alias("label"))
-    sample = rows.orderBy(F.xxhash64(*FEATURES), "label").limit(most).toPandas()
-    return train(sample[list(FEATURES)].to_numpy(float), sample["label"].to_numpy(float))
+    sample = weighted_sample(rows, most).toPandas()
+    return train(*(sample[c].to_numpy(float) for c in (list(FEATURES), "label", "weight")))
 
 
 def score(docs: DataFrame, model: Trees) -> DataFrame:

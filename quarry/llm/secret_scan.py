@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.shared import weighted_sample
 from quarry.llm.statistics import let, words_of
 
 LEAST_LENGTH = 16
@@ -103,15 +104,15 @@ def judge(found: DataFrame, labelled: DataFrame, most: int = MOST_LABELS) -> Dat
     """Add ``probability`` of being a real credential to described findings.
 
     ``labelled`` has the same features and a ``label`` of 0 or 1; at most
-    ``most`` of them are used, the first by a hash.  With labels of one kind
+    ``most`` different ones are used, weighted by how often they occur.  With labels of one kind
     only that label is the answer for all, without any it is one half.
     """
     used = labelled.where(F.col("label").isin(0, 1)).select(*FEATURES, F.col("label").cast("double").alias("label"))
-    used = used.orderBy(F.xxhash64(*FEATURES), "label").limit(most)
+    used = weighted_sample(used, most, "_weight")
     kinds = [r["label"] for r in used.select("label").distinct().collect()]
     if len(kinds) < 2:
         return found.withColumn("probability", F.lit(kinds[0] if kinds else 0.5))
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-    forest = RandomForestClassifier(featuresCol="_features", labelCol="label", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_kind", numTrees=40, maxDepth=6, seed=11)
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="label", weightCol="_weight", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_kind", numTrees=40, maxDepth=6, seed=11)
     rated = forest.fit(gather.transform(used)).transform(gather.transform(found))
     return rated.withColumn("probability", vector_to_array("_chance")[1]).drop("_features", "_chance", "_raw", "_kind")

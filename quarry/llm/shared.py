@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import new_work_dir
@@ -26,6 +26,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_scheme(spark: SparkSession, path: str) -> str:
+    """``path`` as a full address in Spark's default file system, for libraries that would look on the local disk."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
+def weighted_sample(rows: DataFrame, most: int, weight: str = "weight") -> DataFrame:
+    """At most ``most`` different rows, picked by a hash, with how often each occurs as ``weight``.
+
+    Rows that repeat thousands of times take one place and leave room for others.
+    """
+    columns = rows.columns
+    return rows.groupBy(*columns).agg(F.count("*").cast("double").alias(weight)).orderBy(F.xxhash64(*columns), *columns).limit(most)
+
+
 def utf8(column: str) -> Column:
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")

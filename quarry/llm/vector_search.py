@@ -30,7 +30,9 @@ SAMPLE_VALUES = 2_500_000
 CALIBRATION_QUERIES = 200
 LEAF_SIZE = 400
 BRANCHES = 8
+# Vectors and queries of a leaf that are compared in one go.
 CHUNK = 4096
+QUERIES = 4096
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
@@ -216,13 +218,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     wanted = asked.groupBy("query").agg(F.first("vector").alias("vector"))
     pairs = "query bigint, point bigint, score double"
     wanted = materialize(wanted.select("query", "vector", F.posexplode(route("vector")).alias("n", "at")).select("query", "vector", "n", "at.*"), "vector-routes")
-    stored = filed.select("point", "vector", "leaf", chunk("leaf", "point").alias("chunk"))
+    # So are leaves that many queries visit: each block of queries meets every chunk.
+    blocks = {r["leaf"]: -(-r["count"] // QUERIES) for r in wanted.where("chunk = 0").groupBy("leaf").count().collect()}
+
+    @F.pandas_udf("int")
+    def asked_blocks(leaf: pd.Series) -> pd.Series:
+        return leaf.map(blocks).fillna(0).astype("int32")
+
+    wanted = wanted.withColumn("block", F.pmod(F.xxhash64("query"), asked_blocks("leaf")).cast("int"))
+    stored = filed.select("point", "vector", "leaf", chunk("leaf", "point").alias("chunk"), asked_blocks("leaf").alias("blocks")).where("blocks > 0")
+    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    part = ["leaf", "chunk", "block"]
 
     def search(stored: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         return _best(stored, wanted, k + 1) if len(stored) and len(wanted) else pd.DataFrame({"query": [], "point": [], "score": []})
 
     def scores(wanted: DataFrame) -> DataFrame:
-        return stored.groupBy("leaf", "chunk").cogroup(wanted.groupBy("leaf", "chunk")).applyInPandas(search, pairs)
+        return stored.groupBy(*part).cogroup(wanted.groupBy(*part)).applyInPandas(search, pairs)
 
     # What is further off than enough hits of the first visit need not be sent on.
     known = materialize(scores(wanted.where("n = 0").withColumn("least", F.lit(-2.0))), "vector-known")

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quarry.llm import archive, packing, pieces, secret_scan, vector_search
 from quarry.llm.queries import tokenizer_file
+from quarry.llm.shared import weighted_sample, with_scheme
 from quarry.llm.tokens import WordEncoder
 
 
@@ -96,6 +97,17 @@ def test_secrets(spark):
     assert secret_scan.judge(found.limit(0), secret_scan.settled_labels(found.limit(0))).count() == 0
 
 
+def test_repeated_rows_leave_room_in_a_sample(spark):
+    rows = spark.createDataFrame([(0.0, 1)] * 3000 + [(float(i), i % 2) for i in range(1, 301)], "x double, label int")
+    sample = weighted_sample(rows, 100).collect()
+    assert len({(r["x"], r["label"]) for r in sample}) == 100 and {r["label"] for r in sample} == {0, 1}
+    assert {r["weight"] for r in sample} <= {1.0, 3000.0} and sum(r["weight"] for r in weighted_sample(rows, 1000).collect()) == 3300
+
+
+def test_paths_name_their_file_system(spark):
+    assert with_scheme(spark, "/a/b") == with_scheme(spark, "file:///a/b") == "file:/a/b"
+
+
 def test_secrets_inside_words(spark):
     # Invented keys.
     a, b = "AKIA" + "QX7Z" * 4, "ghp_" + "a1B2c3" * 6
@@ -122,6 +134,11 @@ def test_neighbours_come_from_visited_leaves_only(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SAMPLE_VALUES", 300 * 8)
     monkeypatch.setattr(vector_search, "LEAF_SIZE", 200)
     assert recall() >= 0.93
+    whole = recall()
+    # Small portions of vectors and queries find the same.
+    monkeypatch.setattr(vector_search, "CHUNK", 50)
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    assert recall() == whole
     monkeypatch.setattr(vector_search, "_calibrate", lambda *_: 1)
     assert recall() < 0.9
 
