@@ -38,8 +38,10 @@ def requests(lines: DataFrame, *, with_time: bool = False) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Distinct (log_file, line_no) whose line is not a request, with the line as stored."""
-    firsts = distinct_lines(lines.select("log_file", "line_no", "received_at", "line"), "line")
-    return firsts.where(~is_request("line")).select("log_file", "line_no", "line")
+    # Only the text of rejected lines is shuffled.
+    rejected = ~is_request("line")
+    flat = lines.select("log_file", "line_no", "received_at", rejected.alias("rejected"), F.when(rejected, F.col("line")).alias("line"))
+    return distinct_lines(flat, "rejected", "line").where("rejected").select("log_file", "line_no", "line")
 
 
 def unique_ips(reqs: DataFrame) -> DataFrame:
@@ -164,12 +166,10 @@ def method_counts(lines: DataFrame) -> DataFrame:
 
 def late_lines(lines: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     """Lines first received more than ``limit_seconds`` after the time written in them."""
-    per_line = lines.groupBy("log_file", "line_no").agg(
-        F.min("received_at").alias("first_received"), F.min("line").alias("line")
-    )
-    timed = per_line.withColumn("logged_at", stamp_time(first_bracket("line"))).where(
-        F.col("logged_at").isNotNull()
-    )
+    stamped = lines.select("log_file", "line_no", "received_at", stamp_time(first_bracket("line")).alias("logged_at"))
+    timed = stamped.groupBy("log_file", "line_no").agg(
+        F.min("received_at").alias("first_received"), F.min_by("logged_at", "received_at").alias("logged_at")
+    ).where(F.col("logged_at").isNotNull())
     delay = F.floor(
         (F.unix_micros("first_received") - F.unix_micros("logged_at")) / F.lit(1_000_000)
     ).cast("bigint")
@@ -226,12 +226,12 @@ def transition_edges(lines: DataFrame, site: str = "https://www.shop.example") -
     Only request lines that carry a quoted referrer after the size count; the
     site prefix is cut from the referrer, leaving '/' when nothing remains.
     """
-    firsts = distinct_lines(lines.select("log_file", "line_no", "received_at", "line"), "line")
-    ref = firsts.select(
+    ref = distinct_lines(lines.select(
+        "log_file", "line_no", "received_at",
         F.regexp_extract("line", REFERRER_PATTERN, 4).alias("dst"),
         F.regexp_extract("line", REFERRER_PATTERN, 8).alias("referrer"),
         F.col("line").rlike(REFERRER_PATTERN).alias("ok"),
-    )
+    ), "dst", "referrer", "ok")
     rest = F.substring(F.col("referrer"), len(site) + 1, 1 << 30)
     same_site = ref.where(F.col("ok") & F.col("referrer").startswith(site))
     return same_site.groupBy(

@@ -1,5 +1,7 @@
 """Physical plans: top-k without a full sort, no Python in the core reports, pruned scans."""
 
+import re
+
 import pytest
 
 from quarry.reports import air, logs, sales, sensors
@@ -42,3 +44,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_books_limits_before_the_shuffle(spark, sf001):
     p = plan(sales.top_books_per_month(spark, sf001))
     assert "WindowGroupLimit" in p
+
+
+def test_late_lines_shuffle_no_text(spark, sf001):
+    # What stands right below an exchange is what travels.
+    lines = plan(logs.log_late_lines(spark, sf001)).splitlines()
+    sent = [below for at, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in at]
+    assert sent and not any(re.search(r"\bline#", s.split("output=")[-1]) for s in sent), sent
