@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from quarry.functions.logline import distinct_lines
 from quarry.reports import air, logs, sales, sensors
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -46,8 +47,14 @@ def test_top_books_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in p
 
 
-def test_late_lines_shuffle_no_text(spark, sf001):
-    # What stands right below an exchange is what travels.
-    lines = plan(logs.log_late_lines(spark, sf001)).splitlines()
+def sends_text(df) -> bool:
+    """Whether an aggregate right below an exchange packs the whole ``line``."""
+    lines = plan(df).splitlines()
     sent = [below for at, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in at]
-    assert sent and not any(re.search(r"\bline#", s.split("output=")[-1]) for s in sent), sent
+    assert sent
+    return any(re.search(r"\bline#", below) for below in sent)
+
+
+def test_late_lines_shuffle_no_text(spark, sf001):
+    assert sends_text(distinct_lines(logs.lines(spark, sf001), "line"))
+    assert not sends_text(logs.log_late_lines(spark, sf001))
