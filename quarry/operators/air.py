@@ -22,11 +22,15 @@ from quarry.functions.timeparts import (
     utc_hour,
     utc_month_start,
 )
+from quarry.operators.correlation import correlate_blocks
 from quarry.operators.windows import rolling_mean
+from quarry.sources.tables import new_work_dir
 
 MEASURES = ("NO2", "O3", "PM10", "SO2", "CO")
 KEY = "reading_id"
 LOAD_ORDER = ("batch_no", "loaded_at")
+# Stations and their values that a block holds, about.
+BLOCK_STATIONS, BLOCK_VALUES = 1024, 1_500_000
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
@@ -357,21 +361,27 @@ def no2_monthly_mean_revisions(readings: DataFrame) -> DataFrame:
 def station_pair_correlations(current: DataFrame) -> DataFrame:
     """Hours in common and Pearson correlation of NO2 for every two stations that share an hour.
 
-    Readings are first reduced to one value per station and time, so a pair is
-    made once per shared time and combined before it is shuffled.
+    Readings are first reduced to one value per station and time.  Stations are
+    then dealt into blocks, and a task correlates all stations of two blocks at
+    once, so no row is made for each pair and hour.  More values mean more
+    blocks, not larger ones.
     """
     # Equal readings keep their exact value; a mean could round it.
     value = F.when(F.min("NO2") == F.max("NO2"), F.min("NO2")).otherwise(F.avg("NO2"))
     hourly = current.where(F.col("station_name").isNotNull() & F.col("NO2").isNotNull()).groupBy("measured_at", "station_name").agg(value.alias("value"))
-    first = hourly.select("measured_at", F.col("station_name").alias("station_a"), F.col("value").alias("a"))
-    second = hourly.select("measured_at", F.col("station_name").alias("station_b"), F.col("value").alias("b"))
-    pairs = first.join(second, "measured_at").where("station_a < station_b").groupBy("station_a", "station_b").agg(
-        F.count("*").alias("hours"), F.covar_pop("a", "b").alias("cov"), F.stddev_pop("a").alias("sd_a"), F.stddev_pop("b").alias("sd_b"),
-        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("vary"),
-    )
-    r = F.try_divide("cov", F.col("sd_a") * F.col("sd_b"))
-    # Rounding can push a perfect correlation just past one.
-    return pairs.select("station_a", "station_b", "hours", F.when(F.col("vary"), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)).alias("correlation"))
+    # Readings without a time share none.
+    timed = hourly.where(F.col("measured_at").isNotNull()).select("station_name", F.struct(F.unix_micros("measured_at").alias("t"), "value").alias("v"))
+    packed = timed.groupBy("station_name").agg(F.array_sort(F.collect_list("v")).alias("v"))
+    path = new_work_dir(current.sparkSession, "station-series")
+    packed.select("station_name", F.col("v.t").alias("times"), F.col("v.value").alias("values")).write.parquet(path)
+    series = current.sparkSession.read.parquet(path)
+
+    stations, values = series.agg(F.count("*"), F.coalesce(F.sum(F.size("times")), F.lit(0))).first()
+    blocks = max(8, -(-stations // BLOCK_STATIONS), -(-values // BLOCK_VALUES))
+    own = F.pmod(F.xxhash64("station_name"), F.lit(blocks)).cast("int")
+    other = series.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = other.withColumn("first", F.least("own", "other")).withColumn("second", F.greatest("own", "other")).drop("other")
+    return dealt.groupBy("first", "second").applyInArrow(correlate_blocks, "station_a string, station_b string, hours bigint, correlation double")
 
 
 def load_outcomes(readings: DataFrame, before: DataFrame) -> DataFrame:
