@@ -1,15 +1,16 @@
 """An archive of all requests by UTC day that stays right as late and re-sent lines arrive.
 
-A load rewrites only the days that its lines belong to, and those where an
-earlier copy of them may lie.  Lines that are no requests are kept in a table of
-their own, by the day they were received.
+A load rewrites only the days that it changes: those that get new lines, and
+those that lose a line to a copy received earlier.  Stored and new lines are
+compared by key; whole rows move only when they are written by day.  Lines that
+are no requests are kept in a table of their own, by the day they were received.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.latest import latest_per_key
@@ -25,6 +26,7 @@ ENTRY_PATTERN = (
 )
 _REWRITE = '$1 $2 $4 $5 $6 $7 $8 "$3"$9"$10"$11'
 
+KEY = ["log_file", "line_no"]
 REQUEST_COLUMNS = (
     "log_file", "line_no", "day", "requested_at", "client", "user", "method", "url", "protocol", "status", "bytes", "referrer", "agent",
 )
@@ -62,6 +64,10 @@ def log_entries(lines: DataFrame) -> DataFrame:
     )
 
 
+def _same_line(a: str, b: str) -> Column:
+    return F.col(f"{a}.log_file").eqNullSafe(F.col(f"{b}.log_file")) & F.col(f"{a}.line_no").eqNullSafe(F.col(f"{b}.line_no"))
+
+
 class LogArchive:
     """Requests and rejected lines under ``root``, one row for each (log_file, line_no): the copy received first."""
 
@@ -85,19 +91,31 @@ class LogArchive:
         """
         current = self.versions.current()
         load = uuid.uuid4().hex
-        order = (["log_file", "line_no"], ["received_at"])
         # One row per line, written once: the load reads it several times.
         arrived = f"{self.root}/arrived/load={load}"
-        latest_per_key(lines.select("log_file", "line_no", "received_at", "line"), *order, smallest=True).write.parquet(arrived)
+        one_each = latest_per_key(lines.select("log_file", "line_no", "received_at", "line"), KEY, ["received_at"], smallest=True)
+        one_each.write.parquet(arrived)
         new = log_entries(self.spark.read.parquet(arrived))
         part = F.concat(F.lit("kind="), "kind", F.lit("/day="), F.col("day").cast("string"))
-        # Earlier copies can only lie where lines of the same files do.
+        # Stored copies can only lie where lines of the same files do.
         files = self._read(current, "files", "log_file string, load string, kind string, day date")
-        near = files.join(new.select("log_file").distinct(), "log_file", "left_semi")
-        touched = {r[0] for r in new.select(part).union(near.select(part)).distinct().collect()}
-        old = self._read({p: at for p, at in current.items() if p in touched}, "data", _ROW)
-        merged = latest_per_key(new.unionByName(old.select(new.columns)), *order, smallest=True)
-        merged.hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(f"{self.root}/data/load={load}")
+        same_file = F.col("a.log_file").eqNullSafe(F.col("b.log_file"))
+        near = files.alias("a").join(new.select("log_file").distinct().alias("b"), same_file, "left_semi")
+        near = {r[0] for r in near.select(part).distinct().collect()}
+        stored = self._read({p: at for p, at in current.items() if p in near}, "data", _ROW).select(new.columns)
+        copies = lambda rows: rows.select(*KEY, part.alias("part"), F.struct("received_at", F.xxhash64(*new.columns).alias("content")).alias("copy"))
+        again = copies(new).alias("a").join(copies(stored).alias("b"), _same_line("a", "b"))
+        found = f"{self.root}/again/load={load}"
+        again.select("a.log_file", "a.line_no", "b.part", (F.col("a.copy") < F.col("b.copy")).alias("earlier")).write.parquet(found)
+        again = self.spark.read.schema("log_file string, line_no bigint, part string, earlier boolean").parquet(found)
+
+        fresh = new.alias("a").join(again.where("NOT earlier").alias("b"), _same_line("a", "b"), "left_anti")
+        touched = {r[0] for r in fresh.select(part).union(again.where("earlier").select("part")).distinct().collect()}
+        if not touched:
+            return []
+        old = self._read({p: at for p, at in current.items() if p in touched}, "data", _ROW).select(new.columns)
+        kept = old.alias("a").join(again.where("earlier").alias("b"), _same_line("a", "b"), "left_anti")
+        fresh.unionByName(kept).hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(f"{self.root}/data/load={load}")
         written = {f"{kind}/{day}": load for kind in subdirs(self.spark, f"{self.root}/data/load={load}") for day in subdirs(self.spark, f"{self.root}/data/load={load}/{kind}")}
         stored = self._read(written, "data", _ROW)
         stored.select("kind", "day", "log_file").distinct().hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(f"{self.root}/files/load={load}")

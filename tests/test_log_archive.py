@@ -64,6 +64,16 @@ def test_late_lines_rewrite_only_their_days(spark):
     assert archive.requests().groupBy("day").count().where("count = 2").first()["day"] == dt.date(2024, 3, 3)
 
 
+def test_lines_loaded_again_rewrite_nothing(spark):
+    # Made-up lines of two days; the second load holds a later copy and an equal one.
+    lines = [("a.log", d, at(1, d), f'::1 - - [{d:02}/Mar/2024:10:00:00 +0000] "GET /{d} HTTP/2.0" 200 1') for d in (1, 2)]
+    archive = LogArchive(spark, new_work_dir(spark, "archive"))
+    archive.load(frame(spark, lines))
+    before = sorted(map(str, archive.requests().collect()))
+    assert archive.load(frame(spark, [("a.log", 1, at(5), "cut off"), lines[1]])) == []
+    assert sorted(map(str, archive.requests().collect())) == before and archive.rejected().count() == 0
+
+
 def test_arrival_order_grouping_reruns_and_stops_change_nothing(spark, odd, monkeypatch):
     lines = read_table(spark, odd, "access_lines")
     days = sorted(r[0] for r in lines.select(utc_date("received_at")).distinct().collect())
