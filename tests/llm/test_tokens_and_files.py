@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quarry.llm import archive, packing, pieces, secret_scan, vector_search
 from quarry.llm.queries import tokenizer_file
-from quarry.llm.shared import weighted_sample, with_scheme
+from quarry.llm.shared import FREE_SHUFFLES, materialize, weighted_sample, with_scheme
 from quarry.llm.tokens import WordEncoder
 
 
@@ -202,3 +203,20 @@ def test_pipeline_ends_in_training_sequences(spark):
     want = [t for r in docs.collect() for t in [*plain.encode(r["text"], add_special_tokens=False).ids, 0]]
     assert sorted(t for r in found for t in r["ids"]) == sorted(want)
     assert max(len(r["ids"]) for r in found) <= 2048 and {d for r in found for d in r["doc_ids"]} == {0, 1, 2}
+
+
+def test_written_results_leave_no_shuffle_files(spark):
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffled():
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    before, setting = shuffled(), spark.conf.get(FREE_SHUFFLES)
+    counted = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counted")
+    # Spark deletes them in the background.
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counted.count() == 7 and spark.conf.get(FREE_SHUFFLES) == setting
