@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.shared import materialize
@@ -76,12 +76,13 @@ def _least(normal: DataFrame) -> list[float]:
 def _shrunk(groups: DataFrame, least: list[float]) -> DataFrame:
     """Factors of the groups' means and covariances, each averaged with those of the group's language."""
     cells = [f"_m{i}" for i in range(len(VECTOR))] + [f"_c{i}{j}" for i in range(len(VECTOR)) for j in range(i + 1)]
-    languages = groups.where("_group = _lang").select("_lang", *[F.col(c).alias(f"{c}_lang") for c in cells])
+    # A window, not a join of the groups with themselves: that would plan all steps behind them twice.
+    whole = F.max(F.when(F.col("_group") == F.col("_lang"), F.struct(*cells))).over(Window.partitionBy("_lang"))
     own = F.col("_n") / (F.col("_n") + LANGUAGE_WEIGHT)
-    mixed = {c: own * F.col(c) + (1 - own) * F.col(f"{c}_lang") for c in cells}
+    mixed = {c: own * F.col(c) + (1 - own) * F.col(f"_whole.{c}") for c in cells}
     for i, value in enumerate(least):
         mixed[f"_c{i}{i}"] = mixed[f"_c{i}{i}"] + value**2
-    return materialize(_factor(groups.join(languages, "_lang").withColumns(mixed)), "quality-groups")
+    return _factor(groups.withColumn("_whole", whole).withColumns(mixed))
 
 
 def _estimate(core: DataFrame, least: list[float]) -> DataFrame:
@@ -120,11 +121,11 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
     least = _least(normal)
     # Every document counts for its group and for its language.
     normal = normal.withColumn("_group", F.explode(F.array("_group", "_lang")))
-    groups = _start(normal, least)
+    groups = materialize(_start(normal, least), "quality-groups")
     for _ in range(STEPS):
         away = _distance(normal, groups)
         edge = materialize(away.groupBy("_group").agg(F.percentile_approx("_distance", CORE, 1000).alias("_edge")), "quality-edges")
-        groups = _estimate(away.join(edge, "_group").where("_distance <= _edge"), least)
+        groups = materialize(_estimate(away.join(edge, "_group").where("_distance <= _edge"), least), "quality-groups")
     judged = _distance(rows, groups)
     # A group without any normal document has no estimate; all its documents failed already.
     within = F.coalesce(F.col("_distance") <= CUTOFF, F.lit(False))

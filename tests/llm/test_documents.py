@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import components, lines, personal_data, quality_model, quality_rules, simhash
 from quarry.llm.statistics import text_statistics
@@ -278,6 +279,14 @@ def test_sketches_only_rule_out_lines_that_differ(spark):
     assert all(p for p, s in zip(possible, similar) if s) and sum(possible) < sum(similar) + 12
 
 
+def test_estimates_of_groups_plan_their_input_once(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "materialize", lambda df, label: df)
+    rows = spark.range(9).select(F.lit(1).alias("_lang"), (F.col("id") % 3 + 1).alias("_group"), *[F.rand(i).alias(a) for i, a in enumerate(quality_rules.VECTOR)])
+    for step in (quality_rules._start, quality_rules._estimate):
+        found = step(rows, [0.1] * 5)
+        assert found.count() == 3 and "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("step", [quality_rules.judge])
 def test_native_operators_run_without_python(spark, step):
     plan = step(frame(spark, [prose(i) for i in range(3)]))._jdf.queryExecution().toString()
