@@ -114,5 +114,6 @@ def judge(found: DataFrame, labelled: DataFrame, most: int = MOST_LABELS) -> Dat
         return found.withColumn("probability", F.lit(kinds[0] if kinds else 0.5))
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", weightCol="_weight", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_kind", numTrees=40, maxDepth=6, seed=11)
-    rated = forest.fit(gather.transform(used)).transform(gather.transform(found))
+    # A copy leaves out the training summary, which holds the session and cannot be sent to tasks once that observes a query.
+    rated = forest.fit(gather.transform(used)).copy().transform(gather.transform(found))
     return rated.withColumn("probability", vector_to_array("_chance")[1]).drop("_features", "_chance", "_raw", "_kind")

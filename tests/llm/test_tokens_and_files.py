@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -86,6 +87,8 @@ def test_pieces_hold_the_tokenizers_ids(spark):
 
 
 def test_secrets(spark):
+    # The scan must also run in a session that has observed a query.
+    spark.range(1).observe(Observation(), F.count("*").alias("n")).collect()
     rng = random.Random(8)
     # Invented keys in published forms, beside long words and numbers that are none.
     key = lambda: "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))
