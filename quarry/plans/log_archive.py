access_log_archive_job: parse arriving lines once a load

Symptom: A load of the log archive parsed every arriving line three times and read the lines back for each of its steps, also while nothing was stored yet.
Evidence: The event log showed three stages a load that ran the same regular expression over all new lines, 15 to 20 CPU seconds each for 700,000 lines, then one more that read the written days back to list their files.
Fix: Lines are parsed before they are first written. Their number per day and file is counted once; from it and the copies found, the load knows which days change and which files they hold.
Effect: at 1 GB of input CPU 1361 -> 987 s, shuffle 6.21 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 4.47 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5705 -> 4415 s, shuffle 36.30 -> 35.11 GB, spill 0.00 -> 0.00 GB, read 58.29 -> 26.52 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1310 -> 897 s, shuffle 6.21 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 10.42 -> 4.47 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -34,6 +34,7 @@ _ROW = (
     "log_file string, line_no bigint, received_at timestamp, line string, requested_at timestamp, client string, user string, "
     "method string, url string, protocol string, status int, bytes bigint, referrer string, agent string, kind string, day date"
 )
+_FILES = "log_file string, load string, kind string, day date"
 
 
 def log_entries(lines: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ class LogArchive:
         """Rows of the named parts (``kind=.../day=...``), each in the load that wrote it last."""
         paths = [f"{self.root}/{table}/load={load}/{part}" for part, load in sorted(folders.items())]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            # The limit lets the planner know that it is empty: joins with it read nothing.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}/").parquet(*paths)
 
     def load(self, lines: DataFrame) -> list[str]:
@@ -91,34 +93,43 @@ class LogArchive:
         """
         current = self.versions.current()
         load = uuid.uuid4().hex
-        # One row per line, written once: the load reads it several times.
+        # One row per line, parsed and written once: the load reads it several times.
         arrived = f"{self.root}/arrived/load={load}"
         one_each = latest_per_key(lines.select("log_file", "line_no", "received_at", "line"), KEY, ["received_at"], smallest=True)
-        one_each.write.parquet(arrived)
-        new = log_entries(self.spark.read.parquet(arrived))
+        log_entries(one_each).write.parquet(arrived)
+        new = self.spark.read.schema(_ROW).parquet(arrived)
         part = F.concat(F.lit("kind="), "kind", F.lit("/day="), F.col("day").cast("string"))
+        # How many of them each file has for each part.
+        counted = f"{self.root}/counted/load={load}"
+        new.groupBy("kind", "day", "log_file").agg(F.count("*").alias("n")).write.parquet(counted)
+        counts = self.spark.read.schema("kind string, day date, log_file string, n bigint").parquet(counted)
         # Stored copies can only lie where lines of the same files do.
-        files = self._read(current, "files", "log_file string, load string, kind string, day date")
+        files = self._read(current, "files", _FILES)
         same_file = F.col("a.log_file").eqNullSafe(F.col("b.log_file"))
-        near = files.alias("a").join(new.select("log_file").distinct().alias("b"), same_file, "left_semi")
+        near = files.alias("a").join(counts.alias("b"), same_file, "left_semi")
         near = {r[0] for r in near.select(part).distinct().collect()}
         stored = self._read({p: at for p, at in current.items() if p in near}, "data", _ROW).select(new.columns)
         copies = lambda rows: rows.select(*KEY, part.alias("part"), F.struct("received_at", F.xxhash64(*new.columns).alias("content")).alias("copy"))
         again = copies(new).alias("a").join(copies(stored).alias("b"), _same_line("a", "b"))
         found = f"{self.root}/again/load={load}"
-        again.select("a.log_file", "a.line_no", "b.part", (F.col("a.copy") < F.col("b.copy")).alias("earlier")).write.parquet(found)
-        again = self.spark.read.schema("log_file string, line_no bigint, part string, earlier boolean").parquet(found)
+        earlier = F.col("a.copy") < F.col("b.copy")
+        again.select("a.log_file", "a.line_no", F.col("a.part").alias("new_part"), "b.part", earlier.alias("earlier")).write.parquet(found)
+        again = self.spark.read.schema("log_file string, line_no bigint, new_part string, part string, earlier boolean").parquet(found)
 
-        fresh = new.alias("a").join(again.where("NOT earlier").alias("b"), _same_line("a", "b"), "left_anti")
-        touched = {r[0] for r in fresh.select(part).union(again.where("earlier").select("part")).distinct().collect()}
+        # A part changes if not all of its new lines are stored already, or if it loses one.
+        changes = counts.select(part.alias("part"), "n").union(again.selectExpr("if(earlier, part, new_part)", "if(earlier, 1L, -1L)"))
+        touched = {r[0] for r in changes.groupBy("part").agg(F.sum("n").alias("n")).where("n > 0").collect()}
         if not touched:
             return []
+        fresh = new.alias("a").join(again.where("NOT earlier").alias("b"), _same_line("a", "b"), "left_anti")
         old = self._read({p: at for p, at in current.items() if p in touched}, "data", _ROW).select(new.columns)
         kept = old.alias("a").join(again.where("earlier").alias("b"), _same_line("a", "b"), "left_anti")
         fresh.unionByName(kept).hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(f"{self.root}/data/load={load}")
         written = {f"{kind}/{day}": load for kind in subdirs(self.spark, f"{self.root}/data/load={load}") for day in subdirs(self.spark, f"{self.root}/data/load={load}/{kind}")}
-        stored = self._read(written, "data", _ROW)
-        stored.select("kind", "day", "log_file").distinct().hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(f"{self.root}/files/load={load}")
+        # A file stays listed for a part that lost its last line of it: a later load only looks there in vain.
+        listed = self._read({p: at for p, at in current.items() if p in touched}, "files", _FILES).select("kind", "day", "log_file")
+        added = counts.where(F.coalesce(part.isin(touched), F.lit(True))).select("kind", "day", "log_file")
+        added.union(listed).distinct().hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(f"{self.root}/files/load={load}")
         self.versions.publish({p: at for p, at in current.items() if p not in touched} | written)
         return sorted(touched)
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quarry.functions.timeparts import utc_date
 from quarry.plans.log_archive import LogArchive
@@ -74,6 +75,35 @@ def test_lines_loaded_again_rewrite_nothing(spark):
     assert sorted(map(str, archive.requests().collect())) == before and archive.rejected().count() == 0
 
 
+def test_lines_without_file_or_number_are_one_line_each_wherever_they_move(spark):
+    # Made-up copies of three lines, each load received before the last one and on another day.
+    keys = [("a.log", 1), (None, 1), ("a.log", None)]
+    archive = LogArchive(spark, new_work_dir(spark, "archive"))
+    for day in (4, 3, 2):
+        line = f'::1 - - [{day:02}/Mar/2024:10:00:00 +0000] "GET /{day} HTTP/2.0" 200 1'
+        archive.load(frame(spark, [(*key, at(12, day), line) for key in keys] * 2))
+        assert archive.load(frame(spark, [(*key, at(13, day), "cut off") for key in keys])) == []
+        assert sorted(map(str, [tuple(r) for r in archive.requests().select("log_file", "line_no", "url").collect()])) == sorted(
+            str((*key, f"/{day}")) for key in keys
+        )
+    assert archive.rejected().count() == 0
+
+
+def test_a_load_parses_its_lines_only_for_what_it_writes_first(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    archive = LogArchive(spark, new_work_dir(spark, "archive"))
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    for hour in (5, 4):
+        plans.clear()
+        archive.load(frame(spark, [("a.log", i, at(hour), line) for i, (line, _) in enumerate(ENTRIES)]))
+        assert ["regexp_replace" in p for p in plans] == [True] + [False] * (len(plans) - 1)
+
+
 def test_arrival_order_grouping_reruns_and_stops_change_nothing(spark, odd, monkeypatch):
     lines = read_table(spark, odd, "access_lines")
     days = sorted(r[0] for r in lines.select(utc_date("received_at")).distinct().collect())
