log_client_sessions: shuffle requests less often

Symptom: Splitting requests into client sessions shuffled ten times what it read.
Evidence: The plan had eleven shuffles. After the copies were dropped, every URL moved four more times: grouped by second, sorted within half hours, joined with its session's start and counted.
Fix: Time is cut into pieces no longer than the allowed gap, so only the first request of a piece can start a session. Starts are found on one row per client and piece, and requests only look them up.
Effect: at 1 GB of input CPU 1028 -> 868 s, shuffle 10.01 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4586 -> 3792 s, shuffle 55.73 -> 36.64 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 10.77 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 973 -> 825 s, shuffle 10.01 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -201,17 +201,12 @@ def resent_lines(lines: DataFrame) -> DataFrame:
 def client_sessions(reqs_with_time: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per client: a new one starts after more than ``gap_seconds`` of inactivity."""
     timed = reqs_with_time.where(F.col("event_time").isNotNull())
-    # One row per client and second, so a busy client's hour stays small.
-    seconds = timed.groupBy("ip", "event_time").agg(F.count("*").alias("n"), F.collect_set("url").alias("urls"))
-    tagged = sessions(seconds, ["ip"], "event_time", gap_seconds=gap_seconds, chunk_seconds=gap_seconds)
-    each = tagged.select("ip", "session_start", "event_time", "n", F.posexplode("urls").alias("i", "url"))
-    per_url = each.groupBy("ip", "session_start", "url").agg(
-        F.sum(F.when(F.col("i") == 0, F.col("n")).otherwise(0)).alias("n"), F.max("event_time").alias("last")
-    )
+    tagged = sessions(timed.select("ip", "url", "event_time"), ["ip"], "event_time", gap_seconds=gap_seconds, chunk_seconds=gap_seconds)
+    per_url = tagged.groupBy("ip", "session_start", "url").agg(F.count("*").alias("n"), F.max("event_time").alias("last"))
     return per_url.groupBy("ip", "session_start").agg(
         F.max("last").alias("session_end"),
         F.sum("n").alias("requests"),
-        F.count(F.lit(1)).alias("urls"),
+        F.count("url").alias("urls"),
     )
 
 

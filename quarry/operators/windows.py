@@ -7,7 +7,7 @@ operators here bound each task by time instead:
   as context, so a trailing 24-hour window never needs more than two days.
 * ``consecutive_runs`` finds runs of consecutive integers inside fixed chunks,
   then stitches runs that cross chunk edges using only the edge runs.
-* ``sessions`` splits a key's events at idle gaps the same way.
+* ``sessions`` splits a key's events at idle gaps, with one row per chunk.
 """
 
 from __future__ import annotations
@@ -106,60 +106,28 @@ def sessions(
     """Tag each event with the start of its session.
 
     Events of a key, ordered by time, start a new session when the time since
-    the previous event exceeds ``gap_seconds``.  Sessions are cut inside
-    (key, time chunk) first.  A per-chunk summary (first and last event, start
-    of the last local session) then decides whether a chunk's first session
-    continues the previous active chunk's last one; that window has one row per
-    active chunk of a key.  Output: input columns plus ``session_start``.
+    the previous event exceeds ``gap_seconds``.  Time is cut into chunks of
+    ``chunk_seconds``, but of the gap at most, so only the first event of a
+    chunk can start one.  Whether it does is decided by a window with one row
+    per active chunk of a key; events are not sorted, they look their chunk up.
+    Output: input columns plus ``session_start``.
     """
     gap = gap_seconds * MICROS_PER_SECOND
-    chunk = chunk_seconds * MICROS_PER_SECOND
+    chunk = max(min(chunk_seconds * MICROS_PER_SECOND, gap), 1)
     k = _keys(keys)
-    base = df.withColumn("__t", F.unix_micros(F.col(time_col))).withColumn(
-        "__c", F.floor(F.col("__t") / chunk)
-    )
-    w_local = Window.partitionBy(*k, F.col("__c")).orderBy("__t")
-    is_start = F.coalesce(F.col("__t") - F.lag("__t").over(w_local) > gap, F.lit(True))
-    local = base.withColumn("__is_start", is_start).withColumn(
-        "__local_start",
-        F.last(F.when(F.col("__is_start"), F.col("__t")), ignorenulls=True).over(
-            w_local.rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    summary = local.groupBy(*k, "__c").agg(
-        F.min("__t").alias("__first"),
-        F.max("__t").alias("__last"),
-        F.count_if("__is_start").alias("__n"),
-        F.max(F.when(F.col("__is_start"), F.col("__t"))).alias("__last_local_start"),
-    )
-    w_chunks = Window.partitionBy(*k).orderBy("__c")
-    upto = w_chunks.rowsBetween(Window.unboundedPreceding, 0)
-    cont = F.coalesce(F.col("__first") - F.lag("__last").over(w_chunks) <= gap, F.lit(False))
-    # Start of the session still open at the end of each chunk: its own last
-    # local start, unless the chunk is one session continuing its predecessor.
-    chained = (
-        summary.withColumn("__cont", cont)
-        .withColumn(
-            "__known", F.when((F.col("__n") > 1) | ~F.col("__cont"), F.col("__last_local_start"))
-        )
-        .withColumn("__open", F.last("__known", ignorenulls=True).over(upto))
-        .withColumn(
-            "__first_start",
-            F.when(F.col("__cont"), F.lag("__open").over(w_chunks)).otherwise(F.col("__first")),
-        )
-        .select(*k, "__c", "__first", "__first_start")
+    t = F.unix_micros(F.col(time_col))
+    base = df.withColumn("__c", F.floor(t / chunk))
+    chunks = base.groupBy(*k, "__c").agg(F.min(t).alias("__first"), F.max(t).alias("__last"))
+    w = Window.partitionBy(*k).orderBy("__c")
+    goes_on = F.coalesce(F.col("__first") - F.lag("__last").over(w) <= gap, F.lit(False))
+    started = chunks.withColumn("__start", F.when(~goes_on, F.col("__first")))
+    right = started.select(
+        *[F.col(key).alias(f"__r{i}") for i, key in enumerate(keys)], F.col("__c").alias("__rc"),
+        F.timestamp_micros(F.last("__start", ignorenulls=True).over(w)).alias("session_start"),
     )
-    right = chained.select(*[F.col(k).alias(f"__r{i}") for i, k in enumerate(keys)], F.col("__c").alias("__rc"),
-                           "__first", "__first_start")
-    cond = [local[k].eqNullSafe(right[f"__r{i}"]) for i, k in enumerate(keys)] + [local["__c"] == right["__rc"]]
     # Null-safe on the keys: a null key is one group, like everywhere else.
-    tagged = local.join(right, cond, "inner").drop(*[f"__r{i}" for i in range(len(keys))], "__rc")
-    start = F.when(F.col("__local_start") == F.col("__first"), F.col("__first_start"))
-    out = tagged.withColumn(
-        "session_start",
-        F.timestamp_micros(F.coalesce(start, F.col("__local_start"))),
-    )
-    return out.drop("__t", "__c", "__is_start", "__local_start", "__first_start", "__first")
+    cond = [base[key].eqNullSafe(right[f"__r{i}"]) for i, key in enumerate(keys)] + [base["__c"] == right["__rc"]]
+    return base.join(right, cond, "inner").drop("__c", "__rc", *[f"__r{i}" for i in range(len(keys))])
 
 
 def next_events(

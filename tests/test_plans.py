@@ -58,3 +58,13 @@ def sends_text(df) -> bool:
 def test_late_lines_shuffle_no_text(spark, sf001):
     assert sends_text(distinct_lines(logs.lines(spark, sf001), "line"))
     assert not sends_text(logs.log_late_lines(spark, sf001))
+
+
+def test_client_sessions_need_few_shuffles(spark, sf001):
+    # As for large tables: no side of a join is sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffles = plan(logs.log_client_sessions(spark, sf001)).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffles <= 8

@@ -64,6 +64,15 @@ def test_sessions_match_brute_force(spark):
         assert got == want
 
 
+def test_sessions_tag_repeated_events_and_leave_out_those_without_a_time(spark):
+    events = [("x", 5), ("x", 5), ("x", None), (None, None), (None, 5), ("x", 6)]
+    df = spark.createDataFrame(events, "k string, s long").withColumn("t", F.timestamp_seconds("s"))
+    for gap, starts in ((0, [5, 5, 5, 6]), (1, [5, 5, 5, 5])):
+        tagged = sessions(df, ["k"], "t", gap_seconds=gap)
+        assert tagged.columns == ["k", "s", "t", "session_start"]
+        assert sorted(r[0] for r in tagged.select(F.unix_seconds("session_start")).collect()) == starts
+
+
 def test_rolling_mean_matches_brute_force(spark):
     rnd = random.Random(9)
     rows = []
